@@ -33,6 +33,37 @@ def _exact(spark: SparkSession, base_dir: str, by) -> DataFrame:
 TEMPERATURE_BAND = [("temperature_id", "Accident.TemperatureId"), ("description", "Temperature.Description")]
 VISIBILITY_BAND = [("visibility_id", "Accident.VisibilityId"), ("description", "Visibility.Description")]
 DAY = [("time_id", "Accident.TimeId")]
+CONDITION = [("condition", "WeatherCondition.Description")]
+STATE = [("state", "Location.State")]
+MONTH = [("year", "Time.Year"), ("month", "Time.Month")]
+WEEKDAY = [("day_of_week", "Time.DayOfWeek")]
+SURROUNDING = [("crossing", "Surrounding.Crossing"), ("railway", "Surrounding.Railway"), ("stop", "Surrounding.Stop")]
+SEVERITY = [("severity", "Accident.Severity")]
+AIRPORT = [("airport_code", "Location.AirportCode")]
+CONDITION_AND_SEVERITY = CONDITION + SEVERITY
+TEMPERATURE_AND_VISIBILITY = [("temperature_id", "Accident.TemperatureId"), ("visibility_id", "Accident.VisibilityId")]
+STATE_AND_MONTH = STATE + MONTH
+CITY = [("city", "Location.City"), ("county", "Location.County"), ("state", "Location.State")]
+STREET = [("zipcode", "Location.Zipcode"), ("street", "Location.Street")]
+
+# The attributes each sketch-based report groups by.
+GROUPINGS = {
+    "accidents_by_temperature_band": TEMPERATURE_BAND,
+    "accidents_by_visibility_band": VISIBILITY_BAND,
+    "accidents_by_weather_condition": CONDITION,
+    "accidents_by_state": STATE,
+    "accidents_by_day": DAY,
+    "accidents_by_month": MONTH,
+    "accidents_by_weekday": WEEKDAY,
+    "accidents_by_surrounding": SURROUNDING,
+    "accidents_by_severity": SEVERITY,
+    "accidents_by_airport": AIRPORT,
+    "accidents_by_condition_and_severity": CONDITION_AND_SEVERITY,
+    "accidents_by_temperature_and_visibility": TEMPERATURE_AND_VISIBILITY,
+    "accidents_by_state_and_month": STATE_AND_MONTH,
+    "accidents_by_city": CITY,
+    "total_accidents": [],
+}
 
 
 def accidents_by_temperature_band(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,11 +80,11 @@ def accidents_by_visibility_band(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def accidents_by_weather_condition(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _measure(spark, base_dir, [("condition", "WeatherCondition.Description")])
+    return _measure(spark, base_dir, CONDITION)
 
 
 def accidents_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _measure(spark, base_dir, [("state", "Location.State")])
+    return _measure(spark, base_dir, STATE)
 
 
 def accidents_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,44 +96,39 @@ def accidents_exact_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def accidents_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _measure(spark, base_dir, [("year", "Time.Year"), ("month", "Time.Month")])
+    return _measure(spark, base_dir, MONTH)
 
 
 def accidents_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _measure(spark, base_dir, [("day_of_week", "Time.DayOfWeek")])
+    return _measure(spark, base_dir, WEEKDAY)
 
 
 def accidents_by_surrounding(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _measure(spark, base_dir, [("crossing", "Surrounding.Crossing"), ("railway", "Surrounding.Railway"),
-                                      ("stop", "Surrounding.Stop")])
+    return _measure(spark, base_dir, SURROUNDING)
 
 
 def accidents_by_severity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _measure(spark, base_dir, [("severity", "Accident.Severity")])
+    return _measure(spark, base_dir, SEVERITY)
 
 
 def accidents_by_airport(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _measure(spark, base_dir, [("airport_code", "Location.AirportCode")])
+    return _measure(spark, base_dir, AIRPORT)
 
 
 def accidents_by_condition_and_severity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _measure(spark, base_dir, [("condition", "WeatherCondition.Description"),
-                                      ("severity", "Accident.Severity")])
+    return _measure(spark, base_dir, CONDITION_AND_SEVERITY)
 
 
 def accidents_by_temperature_and_visibility(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _measure(spark, base_dir, [("temperature_id", "Accident.TemperatureId"),
-                                      ("visibility_id", "Accident.VisibilityId")])
+    return _measure(spark, base_dir, TEMPERATURE_AND_VISIBILITY)
 
 
 def accidents_by_state_and_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _measure(spark, base_dir, [("state", "Location.State"), ("year", "Time.Year"),
-                                      ("month", "Time.Month")])
+    return _measure(spark, base_dir, STATE_AND_MONTH)
 
 
 def accidents_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _measure(spark, base_dir, [("city", "Location.City"), ("county", "Location.County"),
-                                      ("state", "Location.State")])
+    return _measure(spark, base_dir, CITY)
 
 
 def total_accidents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,8 +153,7 @@ def top_streets_by_accidents(spark: SparkSession, base_dir: str, top: int = 20)
     a small table), so no single task ranks all pairs.
     """
     wh = Warehouse.from_tables(spark, base_dir)
-    pairs = exact_measure(wh.contributions, wh.dims, [("zipcode", "Location.Zipcode"),
-                                                      ("street", "Location.Street")])
+    pairs = exact_measure(wh.contributions, wh.dims, STREET)
     histogram = pairs.groupBy("accidents").agg(F.count("*").alias("__pairs"))
     higher = Window.orderBy(F.col("accidents").desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = histogram.select("accidents", (F.coalesce(F.sum("__pairs").over(higher), F.lit(0)) + 1)

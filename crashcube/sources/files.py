@@ -103,6 +103,8 @@ def _write_regional(df: DataFrame, base_dir: str, prefix: str, columns: list[str
         path = f"{base_dir.rstrip('/')}/{prefix}{region}.csv"
         (df.where(F.col("region") == region).select(*columns)
          .write.mode("errorifexists").options(header="true", quote='"', escape='"')
+         # Spaces are data (street names keep trailing spaces), so the writer keeps them.
+         .options(ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
          .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
          .csv(path))
         written.append(path)
