@@ -3,8 +3,9 @@
 A ``Store`` is one warehouse: a catalog database (optionally at a given
 location) holding the seven tables.  Loads append.  The fact load reads the
 five dimensions it needs back from the store, so its keys are exactly the
-stored ones.  Dimension keys are checked for uniqueness before they are
-written, and REQUIRED columns are checked in the write itself.
+stored ones.  Hash keys are checked for uniqueness on the stored table (a scan
+of one Parquet column) so the dimension is computed once; REQUIRED columns are
+checked in the write itself.
 
 ``rebuild`` is the full reload: reset the seven tables, load the six
 dimensions, then the fact.  Since it starts from the reset, it is also the way
@@ -67,9 +68,8 @@ def load_time(store: Store, wh: Warehouse) -> None:
 
 
 def load_location(store: Store, wh: Warehouse) -> None:
-    location = wh.location
-    assert_unique(location, "LocationId", "Location")
-    store.append(location, "Location")
+    store.append(wh.location, "Location")
+    assert_unique(store.read("Location"), "LocationId", "Location")
 
 
 def load_surrounding(store: Store, wh: Warehouse) -> None:
@@ -85,9 +85,8 @@ def load_visibility(store: Store, wh: Warehouse) -> None:
 
 
 def load_weather_condition(store: Store, wh: Warehouse) -> None:
-    conditions = wh.weather_condition
-    assert_unique(conditions, "WeatherConditionId", "WeatherCondition")
-    store.append(conditions, "WeatherCondition")
+    store.append(wh.weather_condition, "WeatherCondition")
+    assert_unique(store.read("WeatherCondition"), "WeatherConditionId", "WeatherCondition")
 
 
 DIMENSION_LOADS = (load_time, load_location, load_surrounding, load_temperature, load_visibility,

@@ -21,9 +21,24 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that has fewer scan partitions than the cluster has task slots.
+
+    A small table stored as one file and row group scans as one partition, so
+    every narrow step before the first shuffle (the log's regular expressions,
+    filters, day expansion, partial aggregation) would run in a single task.
+    Such an input is redistributed round-robin.  A large input already scans as
+    many splits and is left alone, so no shuffle is added where it would cost.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_input(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one input table; timestamps are normalised to UTC instants."""
-    df = spark.read.parquet(table_path(base_dir, name))
+    df = spread(spark.read.parquet(table_path(base_dir, name)))
     casts = [
         F.col(f.name).cast(T.TimestampType()).alias(f.name)
         if isinstance(f.dataType, T.TimestampNTZType) else F.col(f.name)
