@@ -31,6 +31,10 @@ from crashcube.schemas import SURROUNDING_FLAGS, UNKNOWN_BAND_ID, UNKNOWN_CONDIT
 FACT_KEYS = ("TimeId", "LocationId", "SurroundingId", "Severity", "TemperatureId", "VisibilityId",
              "WeatherConditionId")
 
+# The accident columns the fact reads.
+FACT_INPUT_COLUMNS = ("id", "start_time", "end_time", "distance", "severity", "street", "zipcode",
+                      *SURROUNDING_FLAGS, "airport_code")
+
 # Distances are summed as decimals, so the total never depends on the order of addition.
 DISTANCE_SUM_TYPE = "decimal(38,10)"
 
@@ -67,12 +71,15 @@ def keyed_rows(accidents: DataFrame, observations: DataFrame, dims: dict[str, Da
     are broadcast directly; read back from storage (``stored_dims``) their size
     is checked first.
     """
+    rows = reaches_fact(accidents).select(*FACT_INPUT_COLUMNS)
+    return keyed_from_weather(nearest_weather(rows, observations), dims, stored_dims)
+
+
+def keyed_from_weather(weather: DataFrame, dims: dict[str, DataFrame], stored_dims: bool = False) -> DataFrame:
+    """Rows that already carry their matched weather, with band, surrounding and condition keys."""
     small = SMALL_DIMENSION_ROWS if stored_dims else True
-    rows = reaches_fact(accidents).select(
-        "id", "start_time", "end_time", "distance", "severity", "street", "zipcode",
-        *SURROUNDING_FLAGS, "airport_code")
-    weather = weather_bands(nearest_weather(rows, observations), dims["Temperature"], dims["Visibility"], small)
-    keyed = lookup(weather, dims["Surrounding"], SURROUNDING_FLAGS, ["Crossing", "Railway", "Stop"],
+    banded = weather_bands(weather, dims["Temperature"], dims["Visibility"], small)
+    keyed = lookup(banded, dims["Surrounding"], SURROUNDING_FLAGS, ["Crossing", "Railway", "Stop"],
                    ["SurroundingId"], broadcast=small)
     return lookup(keyed, dims["WeatherCondition"], ["condition"], ["Description"], ["WeatherConditionId"])
 
@@ -89,7 +96,11 @@ def fact_rows(accidents: DataFrame, observations: DataFrame, dims: dict[str, Dat
 def fact_contributions(accidents: DataFrame, observations: DataFrame, dims: dict[str, DataFrame],
                        stored_dims: bool = False) -> DataFrame:
     """One row per (accident row, Location, day): id, distance and the seven keys."""
-    keyed = keyed_rows(accidents, observations, dims, stored_dims)
+    return contributions_from_keyed(keyed_rows(accidents, observations, dims, stored_dims), dims)
+
+
+def contributions_from_keyed(keyed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Keyed rows placed under every Location of their zipcode and street, one row per day."""
     placed = lookup(keyed, dims["Location"], ["zipcode", "street"], ["Zipcode", "Street"], ["LocationId"])
     daily = expand_days(placed, "start_time", "end_time", out="TimeId")
     return daily.select(

@@ -74,6 +74,9 @@ def append(df: DataFrame, db: str, table: str) -> None:
 
 
 def read_table(spark: SparkSession, db: str, table: str) -> DataFrame:
+    """A stored table as it is now; the cached file listing is refreshed first, since appends
+    made from another session (a stream's micro-batch) do not invalidate this session's cache."""
+    spark.catalog.refreshTable(qualified(db, table))
     return spark.table(qualified(db, table))
 
 
