@@ -23,7 +23,7 @@ does not pass).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Field shapes of an observation line.
@@ -60,13 +60,10 @@ MISSING = "~"
 _FIELDS = "$1 $2\t$3\t$4\t$5\t$6"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-
-def is_observation(line: Column | str) -> Column:
-    return F.col(line).rlike(OBSERVATION) if isinstance(line, str) else line.rlike(OBSERVATION)
-
-
-def is_condition_line(line: Column | str) -> Column:
-    return F.col(line).rlike(CONDITION) if isinstance(line, str) else line.rlike(CONDITION)
+# One regular-expression pass both tests and extracts: a matching line is rewritten
+# to MARK followed by its captures, any other line comes back unchanged.  So a line
+# matched exactly when the result starts with MARK and the line itself did not.
+MARK = "\u0001"
 
 
 def null_marker(value: Column, marker: str = MISSING) -> Column:
@@ -74,22 +71,15 @@ def null_marker(value: Column, marker: str = MISSING) -> Column:
     return F.nullif(value, F.lit(marker))
 
 
-def observation_fields(line: Column) -> Column:
-    """The captured fields of a matching line as an array of five strings.
+def _rewritten(line: Column, pattern: str, template: str) -> Column:
+    return F.regexp_replace(line, pattern, MARK + template)
 
-    One regular-expression pass rewrites the line to its captures; only call it
-    on lines that pass ``is_observation``.
-    """
-    return F.split(F.regexp_replace(line, OBSERVATION, _FIELDS), "\t", -1)
 
+def _matched(rewritten: Column, line: Column) -> Column:
+    return rewritten.startswith(MARK) & ~line.startswith(MARK)
 
-def observation_columns(line: Column) -> list[Column]:
-    """observed_at, airport_code, temperature, visibility, condition of a matching line.
 
-    The time drops its fraction and is null when it is not a real time (month 13,
-    February 30); ``~`` readings become null.
-    """
-    fields = observation_fields(line)
+def _typed(fields: Column) -> list[Column]:
     return [
         F.try_to_timestamp(F.get(fields, 0), F.lit(TIME_FORMAT)).alias("observed_at"),
         F.get(fields, 1).alias("airport_code"),
@@ -99,6 +89,41 @@ def observation_columns(line: Column) -> list[Column]:
     ]
 
 
-def condition_of(line: Column) -> Column:
-    """The condition of a line that passes ``is_condition_line``."""
-    return F.regexp_extract(line, CONDITION, 1)
+def parse_observations(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns plus the five observation fields, one row per line that fits the grammar.
+
+    The expression is computed once per line in a projection; rows are emitted by
+    a generator over a zero- or one-element array, so no filter can copy the
+    regular expression into a second evaluation.
+    """
+    staged = df.select(*keep, F.col(line).alias("__line"),
+                       _rewritten(F.col(line), OBSERVATION, _FIELDS).alias("__parts"))
+    fields = F.split(F.substring("__parts", 2, 1 << 30), "\t", -1)
+    one = F.when(_matched(F.col("__parts"), F.col("__line")), F.array(F.struct(*_typed(fields))))
+    return staged.select(*keep, F.inline(one))
+
+
+def parse_conditions(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns plus ``condition``, one row per line the looser condition rule accepts."""
+    staged = df.select(*keep, F.col(line).alias("__line"), _rewritten(F.col(line), CONDITION, "$1").alias("__cond"))
+    one = F.when(_matched(F.col("__cond"), F.col("__line")),
+                 F.array(F.struct(F.substring("__cond", 2, 1 << 30).alias("condition"))))
+    return staged.select(*keep, F.inline(one))
+
+
+def quarantine_lines(df: DataFrame, line: str = "line") -> DataFrame:
+    """file_name, line_no, line, reason and condition_ok of every line without a usable observation.
+
+    reason is ``grammar`` when the line does not fit the observation grammar and
+    ``impossible_time`` when it fits but its date and time are not a real time;
+    condition_ok tells whether the looser condition rule accepts the line.
+    """
+    staged = df.select("file_name", "line_no", F.col(line).alias("__line"),
+                       _rewritten(F.col(line), OBSERVATION, _FIELDS).alias("__parts"),
+                       _rewritten(F.col(line), CONDITION, "$1").alias("__cond"))
+    fits = _matched(F.col("__parts"), F.col("__line"))
+    observed_at = _typed(F.split(F.substring("__parts", 2, 1 << 30), "\t", -1))[0]
+    reason = F.when(~fits, F.lit("grammar")).when(observed_at.isNull(), F.lit("impossible_time"))
+    row = F.struct(F.col("file_name"), F.col("line_no"), F.col("__line").alias(line), reason.alias("reason"),
+                   _matched(F.col("__cond"), F.col("__line")).alias("condition_ok"))
+    return staged.select(F.inline(F.when(reason.isNotNull(), F.array(row))))

@@ -1,14 +1,13 @@
 """Staging: the accident columns the warehouse uses, and typed weather observations.
 
 All of it is narrow (row-by-row) work inside one scan stage, with no shuffle.
-The weather log is filtered by the observation grammar before any field is
-extracted, so rejected lines cost one regular-expression test.
+Each log line costs one regular-expression pass, which both tests the grammar
+and extracts the fields.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from crashcube.functions import weather_log as grammar
 from crashcube.schemas import STAGED_ACCIDENT_COLUMNS
@@ -25,14 +24,12 @@ def parse_weather(lines: DataFrame, line: str = "line", keep: tuple[str, ...] =
     Output: ``keep`` columns, then observed_at, airport_code, temperature,
     visibility, condition.  Repeated lines stay repeated.
     """
-    matching = lines.where(grammar.is_observation(F.col(line)))
-    return matching.select(*keep, *grammar.observation_columns(F.col(line)))
+    return grammar.parse_observations(lines, line, keep)
 
 
 def condition_lines(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Lines that end in a valid condition under the looser rule, with that condition."""
-    matching = lines.where(grammar.is_condition_line(F.col(line)))
-    return matching.select(*keep, grammar.condition_of(F.col(line)).alias("condition"))
+    return grammar.parse_conditions(lines, line, keep)
 
 
 def quarantine(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -43,9 +40,4 @@ def quarantine(lines: DataFrame, line: str = "line") -> DataFrame:
     not a real time.  ``condition_ok`` tells whether the looser condition rule
     still accepts the line.
     """
-    fits = grammar.is_observation(F.col(line))
-    observed_at = grammar.observation_columns(F.col(line))[0]
-    reason = F.when(~fits, F.lit("grammar")).when(observed_at.isNull(), F.lit("impossible_time"))
-    checked = lines.select("file_name", "line_no", line, reason.alias("reason"),
-                           grammar.is_condition_line(F.col(line)).alias("condition_ok"))
-    return checked.where(F.col("reason").isNotNull())
+    return grammar.quarantine_lines(lines, line)
