@@ -52,7 +52,8 @@ def observation_bands(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weather_previous_next(spark: SparkSession, base_dir: str) -> DataFrame:
-    return W.previous_next(staging.parse_weather(tables.weather_log(spark, base_dir)))
+    lines = tables.weather_log(spark, base_dir)
+    return W.previous_next(staging.parse_weather(lines, keep=("file_name", "line_no")))
 
 
 def ordered_weather_series(spark: SparkSession, base_dir: str) -> DataFrame:

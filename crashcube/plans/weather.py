@@ -55,11 +55,13 @@ def previous_next(observations: DataFrame) -> DataFrame:
     """For each observation with a time, the previous and next observation time at its airport.
 
     The first gets 1970-01-01 00:00:00 as previous and the last as next; copies
-    at one instant are adjacent to each other.
+    at one instant are adjacent to each other.  Observations carry their log
+    line's file_name and line_no, which identify them.
     """
     epoch = F.to_timestamp(F.lit(EPOCH))
-    rows = observations.select("airport_code", "observed_at")
-    return previous_next_rows(rows, "airport_code", "observed_at", epoch)
+    rows = observations.select("file_name", "line_no", "airport_code", "observed_at")
+    out = previous_next_rows(rows, "airport_code", "observed_at", epoch, row_id=["file_name", "line_no"])
+    return out.select("airport_code", "observed_at", "previous_at", "next_at")
 
 
 def ordered_series(observations: DataFrame) -> DataFrame:

@@ -135,9 +135,9 @@ def test_natural_key_separates_null_positions_and_is_stable(spark):
 def test_previous_next_with_copies(spark):
     rows = [("K", _ts(0)), ("K", _ts(10)), ("K", _ts(10)), ("K", _ts(10)), ("K", _ts(2000)), ("Q", _ts(5)),
             ("K", None)]
-    df = spark.createDataFrame(rows, "k string, t timestamp")
+    df = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(rows)], "n long, k string, t timestamp")
     epoch = F.to_timestamp(F.lit("1970-01-01 00:00:00"))
-    out = previous_next_rows(df, "k", "t", epoch, width=60)
+    out = previous_next_rows(df, "k", "t", epoch, row_id=["n"], width=60)
     got = sorted((r["k"], r["t"], r["previous_at"], r["next_at"]) for r in out.collect())
     e = dt.datetime(1970, 1, 1)
     assert got == sorted([("K", _ts(0), e, _ts(10)), ("K", _ts(10), _ts(0), _ts(10)), ("K", _ts(10), _ts(10), _ts(10)),
