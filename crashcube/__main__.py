@@ -1,4 +1,8 @@
-"""Run one job over an input folder: ``python -m crashcube JOB INPUT_DIR [--show N] [--out PATH]``."""
+"""Run one job over an input folder, or build a warehouse.
+
+    python -m crashcube JOB INPUT_DIR [--show N] [--out PATH]
+    python -m crashcube build INPUT_DIR --db NAME [--raw]
+"""
 
 from __future__ import annotations
 
@@ -10,15 +14,24 @@ from crashcube.session import configure
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="crashcube", description=__doc__)
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted(JOBS) + ["build"])
     parser.add_argument("input_dir", help="folder holding accident_reports, zip_places and weather_log")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--out", help="write the result as Parquet to this path instead of printing")
+    parser.add_argument("--db", help="warehouse database to rebuild (with 'build')")
+    parser.add_argument("--raw", action="store_true", help="read raw CSV files and text logs (with 'build')")
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession
 
     spark = configure(SparkSession.builder.appName(f"crashcube-{args.job}").getOrCreate())
+    if args.job == "build":
+        if not args.db:
+            parser.error("build needs --db")
+        from crashcube.plans.loads import build_warehouse
+
+        build_warehouse(spark, args.input_dir, args.db, raw_files=args.raw).show(truncate=False)
+        return
     result = JOBS[args.job](spark, args.input_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

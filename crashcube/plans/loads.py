@@ -108,6 +108,17 @@ def rebuild(store: Store, wh: Warehouse) -> DataFrame:
     return store.row_counts()
 
 
+def build_warehouse(spark: SparkSession, base_dir: str, db: str, location: str | None = None,
+                    raw_files: bool = False) -> DataFrame:
+    """Full reload of warehouse ``db`` from the inputs in ``base_dir``; returns the row counts.
+
+    ``raw_files`` reads the regional CSV files and text logs instead of the
+    Parquet input tables.
+    """
+    wh = (Warehouse.from_files if raw_files else Warehouse.from_tables)(spark, base_dir)
+    return rebuild(Store(spark, db, location), wh)
+
+
 # Queries over the inputs in ``base_dir``; each writes a warehouse owned by the run.
 
 def _loaded(spark: SparkSession, base_dir: str, *loads) -> tuple[Store, Warehouse]:

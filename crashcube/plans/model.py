@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashcube.plans import dimensions as D
 from crashcube.plans.fact import aggregate_fact, fact_contributions
 from crashcube.plans.staging import parse_weather, stage_accidents
-from crashcube.sources import tables
+from crashcube.sources import files, tables
 
 
 class Warehouse:
@@ -33,6 +33,13 @@ class Warehouse:
         return cls(spark, tables.accident_reports(spark, base_dir), tables.zip_places(spark, base_dir),
                    tables.weather_log(spark, base_dir), unknown_member)
 
+    @classmethod
+    def from_files(cls, spark: SparkSession, base_dir: str, unknown_member: bool = True,
+                   log_pattern: str = "weather*") -> "Warehouse":
+        """The warehouse over raw files: regional accident and geography CSVs and text logs."""
+        return cls(spark, files.read_accident_files(spark, base_dir), files.read_geo_files(spark, base_dir),
+                   files.read_log_files(spark, base_dir, log_pattern), unknown_member)
+
     @cached_property
     def accidents(self) -> DataFrame:
         return stage_accidents(self.accident_reports)

@@ -124,3 +124,28 @@ def test_reset_keeps_other_tables(spark, store):
     io.reset_warehouse(spark, store.db)
     assert spark.table(f"`{store.db}`.`notes`").count() == 3
     assert io.read_table(spark, store.db, "Accident").count() == 0
+
+
+def test_raw_files_build_the_same_warehouse(spark, sf001, scratch_dir):
+    import pyarrow.parquet as pq
+
+    from crashcube.plans.fact import FACT_KEYS
+    from compare import diff, spark_rows
+
+    raw = tables.accident_reports(spark, sf001)
+    files.write_accident_files(raw, scratch_dir)
+    files.write_geo_files(tables.zip_places(spark, sf001), scratch_dir)
+    log = pq.read_table(f"{sf001}/weather_log.parquet").to_pandas().sort_values(["file_name", "line_no"])
+    for name, part in log.groupby("file_name"):
+        assert list(part["line_no"]) == list(range(1, len(part) + 1))
+        with open(os.path.join(scratch_dir, name), "w", encoding="utf-8", newline="\n") as f:
+            f.write("\n".join(part["line"]) + "\n")
+    from_files = Warehouse.from_files(spark, scratch_dir)
+    from_tables = Warehouse.from_tables(spark, sf001)
+    got = spark_rows(from_files.log)
+    want = spark_rows(tables.weather_log(spark, sf001))
+    assert not diff(got, want), diff(got, want)
+    cells = [*FACT_KEYS, "Distance"]
+    got = spark_rows(from_files.fact.select(*cells))
+    want = spark_rows(from_tables.fact.select(*cells))
+    assert not diff(got, want), diff(got, want)
