@@ -150,3 +150,28 @@ def test_positions_share_ties_and_skip(spark):
     got = sorted((r["position"], r["k"], r["t"]) for r in positions(df, "k", "t", width=60).collect())
     assert [g[0] for g in got] == [1, 2, 3, 3, 5, 6]
     assert got[0][1] is None and got[1][2] is None
+
+
+def test_hot_airport_with_copies_and_empty_days(spark):
+    import random
+
+    rng = random.Random(11)
+    day = 86400
+    # One airport holds most rows: a burst of copies at one second, the rest spread over ten days.
+    acc = [(i, "HOT", 3 * day + 5) for i in range(1000)]
+    acc += [(1000 + i, "HOT", rng.randrange(0, 10 * day)) for i in range(1500)]
+    acc += [(3000 + i, "COLD", rng.randrange(0, 10 * day)) for i in range(50)]
+    # Observations skip whole days (2, 3, 4 and 7 have none at HOT).
+    obs = sorted({("HOT", d * day + rng.randrange(0, day)) for d in (0, 1, 5, 6, 8, 9) for _ in range(4)})
+    obs += [("COLD", 9 * day + 10)]
+    left = spark.createDataFrame(acc, "i long, k string, pos long")
+    right = spark.createDataFrame([(k, p, float(p)) for k, p in obs], "k string, pos long, v double")
+    out = nearest_join(left, right, ["k"], F.col("pos"), F.col("pos"), ["v"], name="m", bucket_width=day)
+    got = {r["i"]: r["m"]["pos"] for r in out.collect()}
+    assert len(got) == len(acc)
+    by_key = {}
+    for k, p in obs:
+        by_key.setdefault(k, []).append(p)
+    for i, k, p in acc:
+        want = min(by_key[k], key=lambda q: (abs(q - p), q))
+        assert got[i] == want, (i, k, p)

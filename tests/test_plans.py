@@ -33,3 +33,12 @@ def test_fact_filters_reach_the_scan(spark, sf001):
     plan = physical_plan(JOBS["accidents_by_temperature_band"](spark, sf001))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "accident_reports" in line]
     assert any("IsNotNull(zipcode)" in s and "IsNotNull(street)" in s for s in scans)
+
+
+def test_match_windows_partition_by_airport_and_bucket(spark, sf001):
+    plan = physical_plan(JOBS["nearest_weather_per_accident"](spark, sf001))
+    windows = [line for line in plan.splitlines() if "Window [" in line and "__obs" in line]
+    assert windows
+    for line in windows:
+        spec = line[line.index("windowspecdefinition(") :]
+        assert "__b" in spec.split(",")[1], line
