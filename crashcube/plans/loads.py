@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,12 +100,25 @@ def load_fact(store: Store, wh: Warehouse) -> None:
     store.append(fact_accident(wh.accidents, wh.observations, dims, stored_dims=True), "Accident")
 
 
-def rebuild(store: Store, wh: Warehouse) -> DataFrame:
-    """Full reload: reset, the six dimensions, then the fact; returns the row counts."""
+def rebuild(store: Store, wh: Warehouse, share_scans: bool = False) -> DataFrame:
+    """Full reload: reset, the six dimensions, then the fact; returns the row counts.
+
+    With ``share_scans`` the staged accidents -- read by the Time, Location and
+    fact loads -- are kept (memory, spilling to disk) for the rebuild and
+    released after it; a lost block is recomputed from the input.  It is off by
+    default: each load reads only its own Parquet columns, so the repeated scans
+    are cheap and caching would only add memory pressure.
+    """
     store.reset()
-    for load in DIMENSION_LOADS:
-        load(store, wh)
-    load_fact(store, wh)
+    if share_scans:
+        wh.accidents.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for load in DIMENSION_LOADS:
+            load(store, wh)
+        load_fact(store, wh)
+    finally:
+        if share_scans:
+            wh.accidents.unpersist()
     return store.row_counts()
 
 
