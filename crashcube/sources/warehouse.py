@@ -2,7 +2,9 @@
 
 A warehouse is a catalog database holding the seven tables of
 ``crashcube.schemas.WAREHOUSE_SCHEMAS`` stored as Parquet.  Loads only append,
-so a rerun of one load duplicates its rows; a full rebuild resets first.
+so a rerun of one load duplicates its rows; a full rebuild resets first.  The
+tables are external, each in its own folder, so a reset swaps in empty tables
+without deleting any files.
 
 A Parquet table declared ``NOT NULL`` still accepts nulls, so ``append`` checks
 the REQUIRED columns itself: the check is a ``raise_error`` fused into the write
@@ -12,6 +14,8 @@ the job commits.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,20 +33,36 @@ def create_database(spark: SparkSession, db: str, location: str | None = None) -
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`{where}")
 
 
+def database_location(spark: SparkSession, db: str) -> str:
+    return spark.catalog.getDatabase(db).locationUri.rstrip("/")
+
+
 def create_tables(spark: SparkSession, db: str, tables=WAREHOUSE_TABLES) -> None:
-    """Create the empty, typed warehouse tables that do not exist yet."""
+    """Create the empty, typed warehouse tables that do not exist yet.
+
+    Each table is external, stored in a new folder under the database location,
+    so dropping it later removes the catalog entry and never deletes data.
+    """
+    base = database_location(spark, db)
     for table in tables:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(db, table)} ({ddl(table)}) USING {TABLE_FORMAT}")
+        if spark.catalog.tableExists(f"{db}.{table}"):
+            continue
+        folder = f"{base}/{table}-{uuid.uuid4().hex[:12]}"
+        spark.sql(f"CREATE TABLE {qualified(db, table)} ({ddl(table)}) USING {TABLE_FORMAT} LOCATION '{folder}'")
 
 
 def drop_tables(spark: SparkSession, db: str, tables=WAREHOUSE_TABLES) -> None:
-    """Drop the warehouse tables, whether or not they exist; other tables stay."""
+    """Drop the warehouse tables from the catalog, whether or not they exist; other tables stay."""
     for table in tables:
         spark.sql(f"DROP TABLE IF EXISTS {qualified(db, table)}")
 
 
 def reset_warehouse(spark: SparkSession, db: str, location: str | None = None) -> None:
-    """Empty the warehouse for a full reload: drop its seven tables and create them again."""
+    """Empty the warehouse for a full reload: the seven tables start again in new, empty folders.
+
+    The folders of the dropped tables are left in place (they are external),
+    for the operator to remove or keep as the previous load.
+    """
     create_database(spark, db, location)
     drop_tables(spark, db)
     create_tables(spark, db)
