@@ -175,3 +175,30 @@ def test_hot_airport_with_copies_and_empty_days(spark):
     for i, k, p in acc:
         want = min(by_key[k], key=lambda q: (abs(q - p), q))
         assert got[i] == want, (i, k, p)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from(["A", "B", None]), st.one_of(st.none(), st.integers(0, 300))),
+                     min_size=1, max_size=25),
+       width=st.sampled_from([7, 60, 100000]))
+def test_positions_and_neighbors_equal_brute_force(spark, rows, width):
+    base = dt.datetime(2020, 1, 1)
+    data = [(i, k, None if s is None else base + dt.timedelta(seconds=s)) for i, (k, s) in enumerate(rows)]
+    df = spark.createDataFrame(data, "n long, k string, t timestamp")
+
+    def order(k, t):
+        return (k is not None, k or "", t is not None, t or base)
+
+    got = sorted((r["n"], r["position"]) for r in positions(df, "k", "t", width=width).collect())
+    want = sorted((n, 1 + sum(order(k2, t2) < order(k, t) for _, k2, t2 in data)) for n, k, t in data)
+    assert got == want
+
+    epoch = dt.datetime(1970, 1, 1)
+    out = previous_next_rows(df, "k", "t", F.to_timestamp(F.lit("1970-01-01 00:00:00")), ["n"], width=width)
+    got = sorted((r["k"] or "", r["t"], r["previous_at"], r["next_at"]) for r in out.collect())
+    want = []
+    for k in {k for _, k, t in data if t is not None}:
+        times = sorted(t for _, k2, t in data if k2 == k and t is not None)
+        for j, t in enumerate(times):
+            want.append((k or "", t, times[j - 1] if j else epoch, times[j + 1] if j + 1 < len(times) else epoch))
+    assert got == sorted(want)
