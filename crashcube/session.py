@@ -8,7 +8,6 @@ and splits skewed join partitions (one airport carries a large share of rows).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -75,12 +74,3 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique name, for databases and tables owned by one run."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_parent(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
