@@ -149,3 +149,23 @@ def test_raw_files_build_the_same_warehouse(spark, sf001, scratch_dir):
     got = spark_rows(from_files.fact.select(*cells))
     want = spark_rows(from_tables.fact.select(*cells))
     assert not diff(got, want), diff(got, want)
+
+
+def test_read_geography_named_regions(spark, sf001):
+    from crashcube.plans import steps
+
+    all_rows = tables.zip_places(spark, sf001)
+    picked = steps.read_geography(spark, sf001, ["Pacific", "Mountain"])
+    assert picked.count() == all_rows.where("region IN ('Pacific', 'Mountain')").count()
+    assert steps.read_geography(spark, sf001, []).count() == 0
+
+
+def test_command_line_build(spark, sf001, capsys):
+    from crashcube.__main__ import main
+    from crashcube.session import unique_name
+
+    db = unique_name("cli")
+    main(["build", sf001, "--db", db])
+    printed = capsys.readouterr().out
+    assert "Accident" in printed and "WeatherCondition" in printed
+    assert io.read_table(spark, db, "Surrounding").count() == 8
