@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import tiktoken
@@ -21,14 +22,18 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+@lru_cache(maxsize=1)
+def encoding_of(ranks: bytes, split: str) -> tiktoken.Encoding:
+    tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
+    return tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=tokens, special_tokens={})
+
+
 def lengths(documents: DataFrame, ranks: bytes, split: str = SPLIT) -> DataFrame:
     """One row (doc_id, n_tokens) per document; `ranks` is the content of a rank file (base64 token, rank)."""
     sent = documents.sparkSession.sparkContext.broadcast((ranks, split))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, pattern = sent.value
-        tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.splitlines()) if token}
-        encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=tokens, special_tokens={})
+        encoding = encoding_of(*sent.value)
         for batch in batches:
             counts = [len(encoding.encode_ordinary(t.as_py() or "")) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])

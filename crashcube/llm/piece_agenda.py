@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -161,10 +162,10 @@ class PieceCodec:
         return self.library.decode(ids, num_threads=1) if ids else []
 
 
-def _codec(sent, kept: list) -> PieceCodec:
-    if not kept:
-        kept.append(PieceCodec(sent.value))
-    return kept[0]
+@lru_cache(maxsize=1)
+def codec_of(model: bytes) -> PieceCodec:
+    """The codec of a model; a Python worker keeps it, and the parts it remembers, from task to task."""
+    return PieceCodec(model)
 
 
 def _runs(texts: list[str | None], limit: int = 2_000_000) -> Iterator[slice]:
@@ -185,11 +186,11 @@ def _mapped(documents: DataFrame, model: bytes, columns: dict[str, str], make) -
     schema = pa.schema([("doc_id", pa.int64()), *((n, {"bigint": pa.int64(), "string": pa.string(), "array<int>": pa.list_(pa.int32())}[t]) for n, t in columns.items())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[PieceCodec] = []
+        codec = codec_of(sent.value)
         for batch in batches:
             ids, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
             for part in _runs(texts):
-                made = make(_codec(sent, kept), texts[part])
+                made = make(codec, texts[part])
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip([ids[part], *made], schema)], schema=schema)
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
