@@ -20,6 +20,7 @@ from __future__ import annotations
 import io
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from zlib import crc32
 
@@ -151,26 +152,33 @@ class WordEncoder:
         return np.concatenate(found).tolist() if joined else found
 
 
-def encoded(documents: DataFrame, definition: str, end_id: int) -> DataFrame:
-    """One row (doc_id, ids) per document, ids being unsigned 32-bit integers in a binary, with the end id."""
+@lru_cache(maxsize=1)
+def encoder_of(definition: str) -> WordEncoder:
+    """The encoder of a tokenizer; a Python worker keeps it, and the words it remembers, from task to task."""
+    return WordEncoder(definition)
+
+
+def encoded(documents: DataFrame, definition: str, end_id: int, bits: int) -> DataFrame:
+    """One row (doc_id, ids, count) per document: its ids with the end id, packed, and how many there are."""
     sent = documents.sparkSession.sparkContext.broadcast(definition)
-    end = np.uint32(end_id).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder = encoder_of(sent.value)
         for batch in batches:
-            encoder = encoder or WordEncoder(sent.value)
             for at, texts in blocks(batch["text"].to_pylist()):
-                ids = pa.array([x.tobytes() + end for x in encoder.encode(texts)], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, len(texts)), ids], ["doc_id", "ids"])
+                ids = [np.append(x, np.uint32(end_id)) for x in encoder.encode(texts)]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, len(texts)), pa.array([pack(x, bits) for x in ids], pa.binary()),
+                                                  pa.array([len(x) for x in ids], pa.int64())], ["doc_id", "ids", "count"])
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids binary")
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        run, "doc_id long, ids binary, count long")
 
 
-def write(rows: DataFrame, folder: str, bits: int, files: int | None = None) -> list[tuple[str, int, int]]:
-    """Write (doc_id, ids) rows into a new folder; (path, documents, ids) of each file, in order.
+def write(rows: DataFrame, doc_ids: DataFrame, folder: str, bits: int, files: int | None = None) -> list[tuple[str, int, int]]:
+    """Write rows of packed ids into a new folder; (path, documents, ids) of each file, in order.
 
-    Packed ids are what is shuffled. `files` defaults to the session's number of shuffle partitions.
+    `doc_ids` holds the doc_id of every row and decides which file takes which. `files` defaults to the
+    session's number of shuffle partitions.
     """
     spark = rows.sparkSession
     files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -194,14 +202,12 @@ def write(rows: DataFrame, folder: str, bits: int, files: int | None = None) ->
         made = [[path], [len(writer.doc_ids)], [writer.starts[-1]]]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in made], ["path", "documents", "ids"])
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [np.frombuffer(x, np.uint32) for x in batch["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([pack(x, bits) for x in ids], pa.binary()),
-                                              pa.array([len(x) for x in ids], pa.int64())], ["doc_id", "ids", "count"])
-
-    ordered = rows.mapInArrow(packed, "doc_id long, ids binary, count long").repartitionByRange(
-        files, F.col("doc_id").asc_nulls_first()).sortWithinPartitions(F.col("doc_id").asc_nulls_first())
+    # The cuts come from the ids alone: a range partitioning would encode all texts once more to sample them.
+    share = [k / files for k in range(1, files)]
+    cuts = sorted(set(doc_ids.select(F.col("doc_id").cast("long")).approxQuantile("doc_id", share, 0.001))) if share else []
+    file = F.coalesce(F.aggregate(F.array(*map(F.lit, cuts)), F.lit(0), lambda n, cut: n + (F.col("doc_id") > cut).cast("int")), F.lit(0)) \
+        if cuts else F.lit(0)
+    ordered = rows.repartitionById(len(cuts) + 1, file).sortWithinPartitions(F.col("doc_id").asc_nulls_first())
     made = ordered.mapInArrow(run, "path string, documents long, ids long").collect()  # one row per file
     return sorted((r["path"], r["documents"], r["ids"]) for r in made)
 

@@ -66,9 +66,10 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents, write their ids in fixed-width files and read those back."""
-    encoded = packed_ids.encoded(table(spark, folder, "documents"), vocabulary("word_bpe_49k.json").decode(), end_id=2)
+    documents, bits = table(spark, folder, "documents"), packed_ids.width(49_408)
+    encoded = packed_ids.encoded(documents, vocabulary("word_bpe_49k.json").decode(), end_id=2, bits=bits)
     target = run_dir(spark, "packed-ids")
-    files = packed_ids.write(encoded, target, packed_ids.width(49_408))
+    files = packed_ids.write(encoded, documents, target, bits)
     return packed_ids.read(spark, target, files)
 
 
