@@ -1,13 +1,13 @@
 """Band join: classify a value into half-open bands [lower, upper), with a default id.
 
 A band table is a dimension with an id, a lower bound (included) and an upper
-bound (excluded); bands must not overlap.  A value outside every band, or null,
-gets the default id (the Unknown member).
+bound (excluded).  Bands that overlap fail the job.  A value outside every band,
+or null, gets the default id (the Unknown member).
 
-The band table is broadcast only after its row count is checked against a
-limit.  Beyond that limit the join runs as a backward as-of join on the lower
-bound (the band with the greatest lower bound not above the value), followed by
-the upper-bound test, which never builds a nested-loop product.
+The caller chooses the method.  A table of a few bands is broadcast.  A long one
+is joined as of its lower bounds (the band with the greatest lower bound not above
+the value), followed by the upper-bound test, which never builds a nested-loop
+product.
 """
 
 from __future__ import annotations
@@ -16,12 +16,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from crashcube.operators.nearest import nearest_join
 
-BROADCAST_ROW_LIMIT = 100_000
-
-
 def band_table(spark: SparkSession, bands: Sequence[tuple], id_col: str, lo_col: str, hi_col: str,
                description_col: str = "Description", unknown: tuple | None = None) -> DataFrame:
     """A band dimension from literal members (id, lower, upper, description)."""
@@ -31,11 +29,11 @@ def band_table(spark: SparkSession, bands: Sequence[tuple], id_col: str, lo_col:
 
 
 def band_join(df: DataFrame, bands: DataFrame, value: str, id_col: str, lo_col: str, hi_col: str,
-              default: int, out: str | None = None, broadcast: bool | int = BROADCAST_ROW_LIMIT) -> DataFrame:
+              default: int, out: str | None = None, few: bool = True, width: float = 1.0e3) -> DataFrame:
     """Add column ``out`` (default ``id_col``): the id of the band holding ``value``, else ``default``.
 
-    ``broadcast=True`` is for band tables fixed by construction; an integer is
-    the row limit checked before broadcasting.
+    ``few`` says that the band table is small by construction and can be
+    broadcast.  Otherwise values are dealt out in ranges of ``width``.
     """
     out = out or id_col
     b = bands.where(F.col(lo_col).isNotNull() & F.col(hi_col).isNotNull()).select(
@@ -43,7 +41,10 @@ def band_join(df: DataFrame, bands: DataFrame, value: str, id_col: str, lo_col:
         F.col(lo_col).cast("double").alias("__band_lo"),
         F.col(hi_col).cast("double").alias("__band_hi"),
     )
-    if broadcast is True or b.limit(int(broadcast) + 1).count() <= int(broadcast):
+    following = F.lead("__band_lo").over(Window.orderBy("__band_lo", "__band_hi"))
+    b = b.withColumn("__band_id", F.when(following < F.col("__band_hi"), F.raise_error(F.lit("bands overlap")))
+                     .otherwise(F.col("__band_id")))
+    if few:
         hit = (F.col(value) >= F.col("__band_lo")) & (F.col(value) < F.col("__band_hi"))
         joined = df.join(F.broadcast(b), hit, "left")
         band_id = F.col("__band_id")
@@ -52,7 +53,7 @@ def band_join(df: DataFrame, bands: DataFrame, value: str, id_col: str, lo_col:
         right = b.withColumn("__band_key", F.lit(0))
         joined = nearest_join(left, right, ["__band_key"], F.col(value).cast("double"), F.col("__band_lo"),
                               ["__band_id", "__band_hi"], name="__band", direction="backward",
-                              bucket_width=1.0e3)
+                              bucket_width=width)
         within = F.col("__band").isNotNull() & (F.col(value) < F.col("__band.__band_hi"))
         band_id = F.when(within, F.col("__band.__band_id"))
     return joined.select(*df.columns, F.coalesce(band_id, F.lit(default)).cast("bigint").alias(out))

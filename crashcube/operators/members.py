@@ -5,8 +5,7 @@
   that true sorts first and the last flag varies fastest.
 * ``lookup`` -- attach a dimension's columns by an equi-join (nulls never match).
   ``broadcast=True`` is for dimensions whose size is fixed by construction (the
-  eight Surrounding rows, the six bands); an integer broadcasts only after the
-  row count is checked against it; ``None`` leaves the choice to adaptive
+  eight Surrounding rows, the six bands); otherwise the choice is left to adaptive
   execution, which broadcasts from measured runtime sizes and otherwise
   shuffles, splitting skewed partitions.
 """
@@ -18,8 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SMALL_DIMENSION_ROWS = 100_000
-
 
 def members(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols).distinct()
@@ -52,13 +49,8 @@ def _all_not_null(names: Sequence[str]):
     return cond
 
 
-def is_small(df: DataFrame, limit: int = SMALL_DIMENSION_ROWS) -> bool:
-    """Whether ``df`` has at most ``limit`` rows, counting no further than needed."""
-    return df.limit(limit + 1).count() <= limit
-
-
 def lookup(df: DataFrame, dim: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str],
-           take: Sequence[str], how: str = "inner", broadcast: bool | int | None = None) -> DataFrame:
+           take: Sequence[str], how: str = "inner", broadcast: bool = False) -> DataFrame:
     """Add the dimension columns ``take`` to ``df`` where the keys are equal.
 
     ``how="inner"`` drops rows without a member; a member repeated under one key
@@ -66,8 +58,7 @@ def lookup(df: DataFrame, dim: DataFrame, left_keys: Sequence[str], right_keys:
     """
     renamed = dim.select(*[F.col(r).alias(f"__k{i}") for i, r in enumerate(right_keys)],
                          *[F.col(t) for t in take])
-    if broadcast is True or (isinstance(broadcast, int) and not isinstance(broadcast, bool)
-                             and is_small(renamed, broadcast)):
+    if broadcast:
         renamed = F.broadcast(renamed)
     cond = None
     for i, lk in enumerate(left_keys):

@@ -10,7 +10,7 @@ distance-days -- and NumberOfAccidents a mergeable sketch of the accident ids.
 
 Plan shape: rows that the inner joins would drop (a null flag, zipcode or
 street, no usable dates) are filtered before any shuffle; the fixed dimensions
-are broadcast (their size is checked first when read back from storage); the
+are broadcast; the
 WeatherCondition and Location joins are left to adaptive execution, shuffling on
 (zipcode, street); the day expansion comes last, just before an aggregation
 that runs partially on each task before its shuffle.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from crashcube.operators.bands import band_join
 from crashcube.operators.days import expand_days
-from crashcube.operators.members import SMALL_DIMENSION_ROWS, lookup
+from crashcube.operators.members import lookup
 from crashcube.operators.sketches import sketch
 from crashcube.plans.weather import nearest_weather
 from crashcube.schemas import SURROUNDING_FLAGS, UNKNOWN_BAND_ID, UNKNOWN_CONDITION
@@ -37,19 +37,24 @@ FACT_INPUT_COLUMNS = ("id", "start_time", "end_time", "distance", "severity", "s
 
 # Distances are summed as decimals, so the total never depends on the order of addition.
 DISTANCE_SUM_TYPE = "decimal(38,10)"
+# Larger values, infinities and NaN don't fit that type and are summed as doubles.
+DISTANCE_SUM_LIMIT = 1.0e18
 
 
 def exact_sum(col: str):
-    return F.sum(F.col(col).cast(DISTANCE_SUM_TYPE)).cast("double")
+    value = F.col(col).cast("double")
+    fits = F.abs(value) < DISTANCE_SUM_LIMIT
+    exact = F.sum(F.when(fits, value.cast(DISTANCE_SUM_TYPE))).cast("double")
+    rest = F.sum(F.when(~fits, value))
+    return F.coalesce(exact + rest, exact, rest)
 
 
-def weather_bands(weather: DataFrame, temperature: DataFrame, visibility: DataFrame,
-                  broadcast: bool | int = True) -> DataFrame:
+def weather_bands(weather: DataFrame, temperature: DataFrame, visibility: DataFrame) -> DataFrame:
     """Accident rows with matched weather plus TemperatureId and VisibilityId; condition filled."""
     banded = band_join(weather, temperature, "temperature", "TemperatureId", "MinimumTemperature",
-                       "MaximumTemperature", UNKNOWN_BAND_ID, broadcast=broadcast)
+                       "MaximumTemperature", UNKNOWN_BAND_ID)
     banded = band_join(banded, visibility, "visibility", "VisibilityId", "MinimumDistance",
-                       "MaximumDistance", UNKNOWN_BAND_ID, broadcast=broadcast)
+                       "MaximumDistance", UNKNOWN_BAND_ID)
     return banded.withColumn("condition", F.coalesce(F.col("condition"), F.lit(UNKNOWN_CONDITION)))
 
 
@@ -68,8 +73,8 @@ def keyed_rows(accidents: DataFrame, observations: DataFrame, dims: dict[str, Da
 
     ``dims`` holds the Surrounding, Temperature, Visibility and WeatherCondition
     tables.  Built in the same plan, the fixed dimensions have a known size and
-    are broadcast directly; read back from storage (``stored_dims``) their size
-    is checked first.
+    are broadcast directly; for one read back from storage (``stored_dims``) the
+    choice is left to adaptive execution.
     """
     rows = reaches_fact(accidents).select(*FACT_INPUT_COLUMNS)
     return keyed_from_weather(nearest_weather(rows, observations), dims, stored_dims)
@@ -77,10 +82,9 @@ def keyed_rows(accidents: DataFrame, observations: DataFrame, dims: dict[str, Da
 
 def keyed_from_weather(weather: DataFrame, dims: dict[str, DataFrame], stored_dims: bool = False) -> DataFrame:
     """Rows that already carry their matched weather, with band, surrounding and condition keys."""
-    small = SMALL_DIMENSION_ROWS if stored_dims else True
-    banded = weather_bands(weather, dims["Temperature"], dims["Visibility"], small)
+    banded = weather_bands(weather, dims["Temperature"], dims["Visibility"])
     keyed = lookup(banded, dims["Surrounding"], SURROUNDING_FLAGS, ["Crossing", "Railway", "Stop"],
-                   ["SurroundingId"], broadcast=small)
+                   ["SurroundingId"], broadcast=not stored_dims)
     return lookup(keyed, dims["WeatherCondition"], ["condition"], ["Description"], ["WeatherConditionId"])
 
 

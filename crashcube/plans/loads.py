@@ -94,10 +94,24 @@ DIMENSION_LOADS = (load_time, load_location, load_surrounding, load_temperature,
                    load_weather_condition)
 
 
+def check_dimension_keys(store: Store) -> None:
+    """Fail if a stored dimension repeats a key, which would count accidents more than once."""
+    for table in WAREHOUSE_TABLES:
+        if table != "Accident":
+            assert_unique(store.read(table), f"{table}Id", table)
+
+
+def append_fact(store: Store, fact: DataFrame) -> None:
+    """Append fact cells, numbering them after the stored ones so that AccidentId stays unique."""
+    last = store.read("Accident").agg(F.max("AccidentId")).first()[0]
+    offset = 0 if last is None else last + 1
+    store.append(fact.withColumn("AccidentId", F.col("AccidentId") + offset), "Accident")
+
+
 def load_fact(store: Store, wh: Warehouse) -> None:
-    """Build the fact against the stored dimensions and append it."""
-    dims = store.dimensions()
-    store.append(fact_accident(wh.accidents, wh.observations, dims, stored_dims=True), "Accident")
+    """Build the fact against the stored dimensions, once their keys are checked, and append it."""
+    check_dimension_keys(store)
+    append_fact(store, fact_accident(wh.accidents, wh.observations, store.dimensions(), stored_dims=True))
 
 
 def rebuild(store: Store, wh: Warehouse, share_scans: bool = False) -> DataFrame:

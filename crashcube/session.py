@@ -49,8 +49,10 @@ def local_session(app_name: str = "crashcube", cores: int | str = "*",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream state and job-owned tables.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``.  Only when
-    the session names none (a local run) is a fresh local folder created and set.
+    This is the folder named by ``spark.checkpoint.dir``.  Where the session names
+    none, a local run gets a new temporary folder.  A cluster uses its warehouse
+    folder if that is in a shared store, and is refused if it is on local disk,
+    where executors would not see each other's files.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -59,12 +61,20 @@ def shared_dir(spark: SparkSession) -> str:
         if current:
             sc.setCheckpointDir(current)
     if not current:
-        current = tempfile.mkdtemp(prefix="crashcube-checkpoints-")
+        current = _default_dir(sc.master, spark.conf.get("spark.sql.warehouse.dir"))
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir()
     return current.rstrip("/")
 
 
+def _default_dir(master: str, warehouse: str) -> str:
+    if master.startswith("local") and not master.startswith("local-cluster"):
+        return tempfile.mkdtemp(prefix="crashcube-checkpoints-")
+    if "://" not in warehouse or warehouse.startswith("file:"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{warehouse.rstrip('/')}/_checkpoints"
+
+
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared folder for one run of a job."""
     base = shared_dir(spark)

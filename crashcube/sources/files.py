@@ -27,18 +27,18 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIV
 
 def _region_from_file(prefix: str):
     # A regional file is either a plain file or a folder of part files of that name.
-    return F.regexp_extract(F.col("_metadata.file_path"), rf"/{prefix}([A-Za-z]+)\.csv(/|$)", 1)
+    return F.regexp_extract(F.col("_metadata.file_path"), rf"/{prefix}([^/]*)\.csv(/|$)", 1)
 
 
 def _regional_csv(spark: SparkSession, base_dir: str, prefix: str, schema, regions: Iterable[str] | None,
                   options: dict | None) -> DataFrame:
-    names = list(REGIONS if regions is None else regions)
-    if not names:
+    names = None if regions is None else list(regions)
+    if names == []:
         empty = [(f.name, f.dataType) for f in schema.fields] + [("region", "string")]
         return spark.createDataFrame([], ", ".join(f"`{n}` {t if isinstance(t, str) else t.simpleString()}"
                                                     for n, t in empty))
-    # One scan over all named regions: a brace glob over the regional file names.
-    glob = f"{base_dir.rstrip('/')}/{prefix}{{{','.join(names)}}}.csv"
+    # One scan: of all files of this kind, or through a brace glob over the names of some regions.
+    glob = f"{base_dir.rstrip('/')}/{prefix}{'*' if names is None else '{' + ','.join(names) + '}'}.csv"
     opts = dict(CSV_OPTIONS)
     opts.update(options or {})
     df = spark.read.schema(schema).options(**opts).csv(glob)
@@ -47,13 +47,13 @@ def _regional_csv(spark: SparkSession, base_dir: str, prefix: str, schema, regio
 
 def read_accident_files(spark: SparkSession, base_dir: str, regions: Iterable[str] | None = None,
                         options: dict | None = None) -> DataFrame:
-    """All 34 accident columns plus ``region`` from the named regions' accident files."""
+    """All 34 accident columns plus ``region`` from the accident files, all or those of the named regions."""
     return _regional_csv(spark, base_dir, ACCIDENT_FILE_PREFIX, ACCIDENT_FILE_SCHEMA, regions, options)
 
 
 def read_geo_files(spark: SparkSession, base_dir: str, regions: Iterable[str] | None = None,
                    options: dict | None = None) -> DataFrame:
-    """The six geography columns plus ``region`` from the named regions' geography files."""
+    """The six geography columns plus ``region`` from the geography files, all or those of the named regions."""
     return _regional_csv(spark, base_dir, GEO_FILE_PREFIX, GEO_FILE_SCHEMA, regions, options)
 
 

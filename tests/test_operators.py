@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -15,8 +16,10 @@ from crashcube.operators.days import date_bounds, date_spine, expand_days
 from crashcube.operators.members import flag_combinations, flags_to_id
 from crashcube.operators.nearest import nearest_join, one_per_instant
 from crashcube.operators.sequence import positions, previous_next_rows
+from crashcube.plans.fact import exact_sum
 from crashcube.plans.weather import nearest_weather
 from crashcube.schemas import TEMPERATURE_BANDS, VISIBILITY_BANDS
+from crashcube.session import _default_dir
 
 T0 = dt.datetime(2020, 2, 28, 10, 0, 0)
 
@@ -79,10 +82,31 @@ def test_band_join_fallback_equals_broadcast(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i long, t double")
     bands = band_table(spark, TEMPERATURE_BANDS, "TemperatureId", "MinimumTemperature", "MaximumTemperature")
     fast = band_join(df, bands, "t", "TemperatureId", "MinimumTemperature", "MaximumTemperature", 5)
-    slow = band_join(df, bands, "t", "TemperatureId", "MinimumTemperature", "MaximumTemperature", 5, broadcast=0)
+    slow = band_join(df, bands, "t", "TemperatureId", "MinimumTemperature", "MaximumTemperature", 5, few=False)
     assert sorted(fast.collect()) == sorted(slow.collect())
 
 
+@pytest.mark.parametrize("few", [True, False])
+def test_overlapping_bands_are_refused(spark, few):
+    df = spark.createDataFrame([(1, 5.0)], "i long, t double")
+    bands = spark.createDataFrame([(0, 0, 10), (1, 4, 20)], "id long, lo int, hi int")
+    with pytest.raises(Exception, match="bands overlap"):
+        band_join(df, bands, "t", "id", "lo", "hi", 5, few=few).collect()
+
+
+def test_sums_keep_values_that_are_not_finite(spark):
+    rows = [("a", 1.0), ("a", float("nan")), ("b", 0.1), ("b", 0.2), ("c", float("inf")), ("c", 1.0), ("d", None)]
+    sums = spark.createDataFrame(rows, "k string, v double").groupBy("k").agg(exact_sum("v").alias("s"))
+    found = {r["k"]: r["s"] for r in sums.collect()}
+    assert found["a"] != found["a"] and (found["b"], found["c"], found["d"]) == (0.3, float("inf"), None)
+
+
+def test_shared_folder_of_a_cluster():
+    assert _default_dir("yarn", "hdfs://store/warehouse") == "hdfs://store/warehouse/_checkpoints"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        _default_dir("spark://host:7077", "file:/home/user/warehouse")
+
+
 def test_band_edges(spark):
     temps = [-128.1, -128.0, 13.9, 14.0, 32.0, 59.0, 75.0, 126.9, 127.0, None]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(temps)], "i long, t double")
