@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashcube.llm.text import _folding, blocks, codes_of
+from crashcube.session import shared_dir
 
 SIZES = (3, 4, 5)
 SLOTS_LOG2 = 20
@@ -96,26 +97,34 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(documents: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS) -> ToxicityModel:
     """Fit on `documents` (doc_id, text) that `labels` (doc_id, label 0 or 1) marks.
 
-    The sample's n-grams are gathered on the driver; `rows_per_class` bounds them whatever the input's size.
+    `rows_per_class` bounds the sample whatever the input's size.
     """
     labels = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int").alias("label"))
     chosen = F.broadcast(_sample(labels, rows_per_class))  # at most about 2 * rows_per_class rows
+    shared_dir(documents.sparkSession)
     rows = documents.select("doc_id", "text").join(chosen, "doc_id").select("label", "stands_for", "text").mapInArrow(
-        _features, "label int, stands_for double, slots binary").toPandas()
-    if rows["label"].nunique() < 2:
+        _features, "label int, stands_for double, slots binary").checkpoint()
+    # The driver reads the sample part by part: first to count n-grams, then to keep those that tell something.
+    texts, found = np.zeros(2), np.zeros((2, 1 << SLOTS_LOG2))
+    for row in rows.toLocalIterator():
+        texts[row["label"]] += 1
+        found[row["label"], np.frombuffer(row["slots"], np.int32)] += 1
+    if not texts.all():
         raise ValueError("labels of both classes are needed to fit a toxicity model")
-    return _train(rows["label"].to_numpy(np.float64), rows["stands_for"].to_numpy(np.float64),
-                  [np.frombuffer(x, np.int32) for x in rows["slots"]])
-
-
-def _train(label: np.ndarray, stands_for: np.ndarray, texts: list[np.ndarray], steps: int = 150,
+    clean, toxic = (found + 1) / (texts[:, None] + 2)
+    ratio = np.log(toxic / clean)
+    ratio[(found.sum(axis=0) < MIN_TEXTS) | (np.abs(ratio) < MIN_RATIO)] = 0
+    label, stands_for, kept = [], [], []
+    for row in rows.toLocalIterator():
+        slots = np.frombuffer(row["slots"], np.int32)
+        label.append(row["label"])
+        stands_for.append(row["stands_for"])
+        kept.append(slots[ratio[slots] != 0])
+    return _train(np.array(label, float), np.array(stands_for), kept, ratio)
+
+
+def _train(label: np.ndarray, stands_for: np.ndarray, kept: list[np.ndarray], ratio: np.ndarray, steps: int = 150,
            penalty: float = 0.1) -> ToxicityModel:
-    slots = 1 << SLOTS_LOG2
-    toxic = np.bincount(np.concatenate([s for s, y in zip(texts, label) if y]), minlength=slots)
-    clean = np.bincount(np.concatenate([s for s, y in zip(texts, label) if not y]), minlength=slots)
-    ratio = np.log((toxic + 1) / (label.sum() + 2)) - np.log((clean + 1) / ((1 - label).sum() + 2))
-    ratio[(toxic + clean < MIN_TEXTS) | (np.abs(ratio) < MIN_RATIO)] = 0
-    kept = [s[ratio[s] != 0] for s in texts]
     row = np.repeat(np.arange(len(kept)), [len(s) for s in kept])
     column, at = np.unique(np.concatenate(kept), return_inverse=True)
     value, share = ratio[column][at], stands_for / stands_for.sum()
@@ -129,7 +138,7 @@ def _train(label: np.ndarray, stands_for: np.ndarray, texts: list[np.ndarray], s
         slope = np.append(np.bincount(at, error[row] * value, len(column)) + penalty * theta[:-1] / len(column), error.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         theta -= 0.02 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
-    weights = np.zeros(slots, np.float32)
+    weights = np.zeros(len(ratio), np.float32)
     weights[column] = theta[:-1] * ratio[column]
     return ToxicityModel(weights, float(theta[-1]))
 
