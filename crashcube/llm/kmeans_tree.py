@@ -9,7 +9,11 @@ precision.
 
 A further component makes all vectors equally long, so that the largest inner product is the smallest
 distance. Equal vectors are searched once, and only as many of their ids are carried along as a result can
-hold. A leaf with many vectors is split over several tasks.
+hold.
+
+Neighbouring leaves stand on one of a fixed number of shelves. A query goes to each shelf once, with the
+list of leaves to open there, and brings back one short list of neighbours, however fine the leaves are.
+A shelf with many vectors, or visited by many queries, is split over several tasks.
 
 Vectors that are null, zero, or hold null or non-finite components take no part; neither do those whose
 number of components is not the most common one. Ties go to the smaller id.
@@ -33,7 +37,8 @@ SAMPLE_NUMBERS = 4_000_000
 BRANCHES, LEAF_VECTORS = 8, 256
 #: Share of the true neighbours that calibration asks for, and the queries it uses.
 RECALL, TRIALS = 0.97, 200
-#: Vectors of one leaf that one task holds, about.
+SHELVES = 32
+#: Vectors of one shelf, and queries to it, that one task holds, about.
 PART_VECTORS = 20_000
 
 
@@ -45,6 +50,7 @@ class Tree:
     centres: list[np.ndarray] = field(default_factory=list)
     children: list[list[int]] = field(default_factory=list)
     visits: int = 1
+    shelf: np.ndarray | None = None  # by node; set for leaves
 
     def extended(self, vectors: np.ndarray, query: bool = False) -> np.ndarray:
         rest = np.zeros(len(vectors)) if query else np.sqrt(np.maximum(0, self.longest**2 - np.sum(vectors**2, axis=1)))
@@ -103,6 +109,8 @@ def fit(sample: np.ndarray, longest: float, leaf: int, neighbours: int, recall:
     points = tree.extended(sample)
     tree.grow(points, leaf, random)
     filed = tree.leaves(points)
+    sizes = np.bincount(filed, minlength=len(tree.children))
+    tree.shelf = (np.cumsum(sizes) - sizes) * SHELVES // (len(sample) + 1)  # close leaves have close numbers
     trials = random.choice(len(sample), min(TRIALS, len(sample)), replace=False)
     scores = sample[trials] @ sample.T
     nearest = np.argsort(-scores, axis=1)[:, 1 : neighbours + 1]
@@ -130,6 +138,32 @@ def _matrix(column) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1)
 
 
+def best_in_leaves(leaf: np.ndarray, ids: np.ndarray, vectors: np.ndarray, points: np.ndarray, opened: list[np.ndarray],
+                   count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row of points, id, score) of the `count` best vectors that each point finds in the leaves it opens.
+
+    `leaf` holds each vector's leaf in ascending order.
+    """
+    row, wanted = np.repeat(np.arange(len(points)), [len(x) for x in opened]), np.concatenate(opened)
+    order = np.argsort(wanted, kind="stable")
+    row, wanted = row[order], wanted[order]
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    for one in np.unique(leaf):
+        own = slice(*np.searchsorted(leaf, [one, one + 1]))
+        by = row[slice(*np.searchsorted(wanted, [one, one + 1]))]
+        scores = points[by] @ vectors[own].T
+        if scores.shape[1] > count:
+            at, near = np.nonzero(scores >= np.partition(scores, -count, axis=1)[:, -count, None])  # ties stay in
+        else:
+            at, near = (x.ravel() for x in np.indices(scores.shape))
+        found.append((by[at], ids[own][near], scores[at, near]))
+    row, near, score = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort((near, -score, row))
+    row, near, score = row[order], near[order], score[order]
+    keep = np.arange(len(row)) - np.searchsorted(row, row) < count
+    return row[keep], near[keep], score[keep]
+
+
 def nearest(vectors: DataFrame, every: int, count: int = 20, recall: float = RECALL) -> DataFrame:
     """The `count` nearest other vectors of each whose vec_id is divisible by `every`.
 
@@ -156,42 +190,48 @@ def nearest(vectors: DataFrame, every: int, count: int = 20, recall: float = REC
         for b in batches:
             if b.num_rows:
                 leaves = sent.value.leaves(sent.value.extended(_matrix(b["embedding"])))
-                yield pa.RecordBatch.from_arrays([b["id"], b["embedding"], pa.array(leaves)], ["id", "embedding", "leaf"])
+                yield pa.RecordBatch.from_arrays([b["id"], b["embedding"], pa.array(leaves), pa.array(sent.value.shelf[leaves])],
+                                                 ["id", "embedding", "leaf", "shelf"])
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            if b.num_rows:
-                points = sent.value.extended(_matrix(b["embedding"]), query=True)
-                leaves = [sent.value.best_leaves(x, sent.value.visits) for x in points]
-                yield pa.RecordBatch.from_arrays([b["id"], b["embedding"], pa.array(leaves, pa.list_(pa.int64()))], ["id", "embedding", "leaves"])
-
-    filed = distinct.select("id", "embedding").mapInArrow(file, "id long, embedding array<double>, leaf long")
-    sizes = filed.groupBy("leaf").count().where(F.col("count") > PART_VECTORS).collect()  # one row per large leaf
+            row, shelves, opened = [], [], []
+            for k, point in enumerate(sent.value.extended(_matrix(b["embedding"]), query=True) if b.num_rows else []):
+                leaves = np.sort(sent.value.best_leaves(point, sent.value.visits))
+                own, first = np.unique(sent.value.shelf[leaves], return_index=True)
+                row += [k] * len(own)
+                shelves += own.tolist()
+                opened += np.split(leaves, first[1:])
+            yield pa.RecordBatch.from_arrays([b["id"].take(pa.array(row, pa.int64())), b["embedding"].take(pa.array(row, pa.int64())),
+                                              pa.array(opened, pa.list_(pa.int64())), pa.array(shelves, pa.int64())],
+                                             ["id", "embedding", "leaves", "shelf"])
+
+    filed = distinct.select("id", "embedding").mapInArrow(file, "id long, embedding array<double>, leaf long, shelf long")
     parts = F.lit(1)
-    for row in sizes:
-        parts = F.when(F.col("leaf") == row["leaf"], -(-row["count"] // PART_VECTORS)).otherwise(parts)
-    filed = filed.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
-    asked = distinct.join(queries.select("embedding"), "embedding", "left_semi").select("id", "embedding").mapInArrow(
-        visit, "id long, embedding array<double>, leaves array<bigint>")
-    asked = asked.withColumn("leaf", F.explode("leaves")).withColumn("part", F.explode(F.sequence(F.lit(0), (parts - 1).cast("int"))))
+    for row in filed.groupBy("shelf").count().collect():  # one row per shelf
+        parts = F.when(F.col("shelf") == row["shelf"], -(-row["count"] // PART_VECTORS)).otherwise(parts)
+    asked = distinct.join(queries.select("embedding"), "embedding", "left_semi").select("id", "embedding")
+    crowds = max(1, -(-asked.count() // PART_VECTORS))
+    # Every part of a shelf's vectors meets every crowd of its queries in a task of its own.
+    filed = filed.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int")).withColumn(
+        "crowd", F.explode(F.sequence(F.lit(0), F.lit(crowds - 1))))
+    asked = asked.mapInArrow(visit, "id long, embedding array<double>, leaves array<bigint>, shelf long").withColumn(
+        "part", F.explode(F.sequence(F.lit(0), (parts - 1).cast("int")))).withColumn("crowd", F.pmod(F.xxhash64("id"), F.lit(crowds)).cast("int"))
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = []
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if left.num_rows and right.num_rows:
-            ids, vectors = left["id"].to_numpy(), _matrix(left["embedding"])
-            order = np.argsort(ids)
-            ids, vectors = ids[order], vectors[order]
-            asked_ids, points = right["id"].to_numpy(), _matrix(right["embedding"])
-            for at in range(0, len(points), 256):
-                scores = points[at : at + 256] @ vectors.T
-                best = np.argsort(-scores, axis=1, kind="stable")[:, : count + 1]
-                found.append((np.repeat(asked_ids[at : at + 256], best.shape[1]), ids[best].ravel(),
-                              np.take_along_axis(scores, best, axis=1).ravel()))
-        asked_by, near, score = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
-        return pa.table({"asked": asked_by, "id": near, "score": score})
-
-    found = filed.groupBy("leaf", "part").cogroup(asked.select("id", "embedding", "leaf", "part").groupBy("leaf", "part")).applyInArrow(
-        compare, "asked long, id long, score double")
+            left = left.sort_by("leaf")
+            leaf, ids, held = left["leaf"].to_numpy(), left["id"].to_numpy(), _matrix(left["embedding"])
+            for at in range(0, right.num_rows, 1_000):
+                some = right.slice(at, 1_000).combine_chunks()
+                opened = [np.array(x) for x in some["leaves"].to_pylist()]
+                row, near, score = best_in_leaves(leaf, ids, held, _matrix(some["embedding"]), opened, count + 1)
+                found.append((some["id"].to_numpy()[row], near, score))
+        return pa.table(dict(zip(("asked", "id", "score"), map(np.concatenate, zip(*found)))))
+
+    place = ["shelf", "part", "crowd"]
+    found = filed.groupBy(place).cogroup(asked.groupBy(place)).applyInArrow(compare, "asked long, id long, score double")
     best = found.withColumn("place", F.row_number().over(Window.partitionBy("asked").orderBy(F.desc("score"), "id"))).where(
         F.col("place") <= count + 1)
     answers = best.join(distinct.select("id", "ids"), "id").groupBy("asked").agg(
