@@ -118,3 +118,14 @@ def test_paths_of_a_printed_tree():
     tree = "tree\n  If (feature 0 <= 1.5)\n   If (feature 1 > 2.0)\n    Predict: 1\n   Else (feature 1 <= 2.0)\n    Predict: 0\n  Else (feature 0 > 1.5)\n   Predict: 0\n"
     a, b = ("a", 1.5, False), ("b", 2.0, True)
     assert quality_rules.paths(tree, ["a", "b"]) == {(a,), (a, b), (a, ("b", 2.0, False)), (("a", 1.5, True),)}
+
+
+def test_best_vectors_in_opened_leaves():
+    random = np.random.default_rng(5)
+    leaf, ids = np.repeat([2, 4, 7], [3, 30, 9]), random.permutation(42)
+    vectors, points = random.integers(-2, 3, (42, 3)).astype(float), random.integers(-2, 3, (6, 3)).astype(float)  # many ties
+    opened = [np.array(x) for x in ([4], [2, 7], [2, 4, 7], [9], [7], [2])]
+    row, near, score = kmeans_tree.best_in_leaves(leaf, ids, vectors, points, opened, 5)
+    for k, leaves in enumerate(opened):
+        expected = sorted((-float(points[k] @ v), int(i)) for o, i, v in zip(leaf, ids, vectors) if o in leaves)[:5]
+        assert [(-s, i) for s, i in zip(score[row == k].tolist(), near[row == k].tolist())] == expected
