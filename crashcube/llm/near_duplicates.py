@@ -8,7 +8,10 @@ In a bucket nobody is compared with everybody. The text that shares most with al
 the hub, and the others are compared with it; the exact similarity of the whole texts decides. Linked
 texts form classes. Where a bucket still holds several classes, the best text outside its hub's
 class becomes the next hub and meets all members of other classes, and so on until a round finds no
-new link. So the work grows with the members of a bucket and not with its pairs.
+new link. Most texts have their class by then. The stragglers outside their bucket's main class are held
+against all its other members by their short sketches alone, in blocks of bounded size; only pairs that
+look close enough to be links are compared as whole texts. So no link between two texts of a bucket
+is left out, but for the one in 2,000 or fewer at the very threshold whose sketches differ by chance.
 
 Null and empty texts are alone in their class. A text without words equals only exact copies of it; one
 of fewer than five words, only copies in its words. Repeated rows of one doc_id stay repeated. All other
@@ -32,10 +35,17 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Two texts of similarity 0.8 share a band with a probability of 99.99 %.
 BANDS, ROWS = 24, 5
+#: How far below the threshold a similarity estimated from sketches may lie: 3.3 standard errors at 0.8.
+MARGIN = 0.12
+#: Texts on either side of a block in which sketches are compared, about.
+BLOCK_TEXTS = 1000
 
 
 def profiles(documents: DataFrame) -> DataFrame:
-    """One row (doc_id, text_key, bands) per document; equal text_keys mean the same words in the same order."""
+    """One row (doc_id, text_key, bands, sketch) per document; equal text_keys mean the same words in the same order.
+
+    The sketch holds one byte of each register.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in blocks(batch["text"].to_pylist()):
@@ -47,11 +57,12 @@ def profiles(documents: DataFrame) -> DataFrame:
                 for k in range(ROWS):
                     keys = mix(keys * np.uint64(3) + sketch[:, :, k])
                 bands = [row if size else [] for row, size in zip(keys.view(np.int64).tolist(), np.diff(words.offsets))]
-                yield pa.RecordBatch.from_arrays([ids, pa.array(_text_keys(texts, words), pa.string()),
-                                                  pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "text_key", "bands"])
+                short = [row.tobytes() for row in sketch.reshape(len(texts), -1).astype(np.uint8)]
+                yield pa.RecordBatch.from_arrays([ids, pa.array(_text_keys(texts, words), pa.string()), pa.array(bands, pa.list_(pa.int64())),
+                                                  pa.array(short, pa.binary())], ["doc_id", "text_key", "bands", "sketch"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, text_key string, bands array<bigint>")
+        run, "doc_id long, text_key string, bands array<bigint>, sketch binary")
 
 
 def _text_keys(texts: list[str], words) -> list[str | None]:
@@ -93,6 +104,56 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     return sides.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def _close(members: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (straggler, other, agreed) of one bucket but different classes whose sketches look similar enough.
+
+    `members` holds (band, key, id, class, main), main being the bucket's main class. Every bucket is a grid of
+    blocks, stragglers by members, so that none of its tasks holds more than a block, whatever its size.
+    """
+    straggles = F.col("class") != F.col("main")
+    blocks_of = lambda count: F.ceil(count / BLOCK_TEXTS).cast("int")
+    grid = members.groupBy("band", "key").agg(blocks_of(F.count_if(straggles)).alias("rows"), blocks_of(F.count("*")).alias("columns"),
+                                              F.count("*").alias("size")).where("rows > 0 AND size > 2").drop("size")
+    placed = members.join(grid, ["band", "key"]).join(sketches, "id")
+    own = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    down = placed.where(straggles).withColumn("row", own("rows")).withColumn("column", every("columns")).withColumn("straggler", F.lit(True))
+    across = placed.withColumn("column", own("columns")).withColumn("row", every("rows")).withColumn("straggler", F.lit(False))
+    cells = down.unionByName(across).select(F.xxhash64("band", "key", "row", "column").alias("cell"), "straggler", "id", "class", "sketch")
+    least = int(np.ceil((threshold - MARGIN) * BANDS * ROWS))
+
+    def compared(block: pa.Table) -> pa.RecordBatch:
+        cell, ids, of = (block[c].to_numpy() for c in ("cell", "id", "class"))
+        side = block["straggler"].to_numpy()
+        sketch = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+        found = [np.zeros((3, 0), np.int64)]
+        edges = np.concatenate(([0], np.flatnonzero(np.diff(cell)) + 1, [len(cell)])) if len(cell) else [0]
+        for start, end in zip(edges[:-1], edges[1:]):
+            others = start + np.flatnonzero(~side[start:end])
+            for k in start + np.flatnonzero(side[start:end]):
+                agreed = np.count_nonzero(sketch[others] == sketch[k], axis=1)
+                near = (agreed >= least) & (of[others] != of[k])
+                found.append(np.stack((np.full(near.sum(), ids[k]), ids[others[near]], agreed[near])))
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], ["straggler", "other", "agreed"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch])
+            held = rows if held is None else pa.concat_tables([held, rows])
+            cell = held["cell"].to_numpy()
+            whole = int(np.searchsorted(cell, cell[-1]))  # the last block may go on in the next batch
+            if whole:
+                yield compared(held.slice(0, whole))
+                held = held.slice(whole)
+        if held is not None:
+            yield compared(held)
+
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "straggler long, other long, agreed long").distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(id, class) for every id in `links` (a, b), the class being the least id that links lead to.
 
@@ -125,7 +186,16 @@ def classes(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     alone = profiled.where("text_key IS NULL").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(1).cast("long").alias("copies"))
     profiled = profiled.where("text_key IS NOT NULL")
     distinct = profiled.groupBy("text_key").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"),
-                                                F.first("bands").alias("bands"))
+                                                F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+    of_text = distinct.select("text_key", "id", "copies")
+    found = _linked(documents, distinct, threshold)
+    if found is not None:
+        of_text = of_text.join(found, "id", "left").withColumn("id", F.coalesce("class", "id"))
+    return profiled.select("doc_id", "text_key").join(of_text, "text_key").select("doc_id", F.col("id").alias("class_id"), "copies").union(alone)
+
+
+def _linked(documents: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame | None:
+    """(id, class) of the distinct texts (id, bands, sketch) that are similar to another; None if there are none."""
     buckets = distinct.select("id", F.posexplode("bands").alias("band", "key"))
     sizes = buckets.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
     members = buckets.join(sizes, ["band", "key"]).checkpoint()
@@ -134,29 +204,41 @@ def classes(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     members = members.join(rank, "id").select("band", "key", "id", F.struct("met", (-F.col("id")).alias("id")).alias("rank")).checkpoint()
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
         rank.select(F.col("id").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"]).checkpoint()
+    links = tested = found = None
 
-    found = linked = tested = None
-    while True:
-        now = members.withColumn("class", F.col("id"))
-        if found is not None:
-            now = members.join(found.withColumnRenamed("class", "of"), "id", "left").withColumn("class", F.coalesce("of", "id")).drop("of")
-        first = now.groupBy("band", "key").agg(F.max_by("class", "rank").alias("main"), F.min("class").alias("low"), F.max("class").alias("high"))
-        if found is None:
-            hubs = now.groupBy("band", "key").agg(F.max_by(F.struct("id", "class"), "rank").alias("hub"))
-        else:
-            hubs = now.join(first.where("low != high"), ["band", "key"]).where("class != main").groupBy("band", "key").agg(
-                F.max_by(F.struct("id", "class"), "rank").alias("hub"))
-        pairs = now.join(hubs, ["band", "key"]).where("class != hub.class").select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
+    def test(pairs: DataFrame) -> bool:
+        """Compare the texts of pairs (a, b) not compared yet; whether that finds links, which then are in `found`."""
+        nonlocal links, tested, found
+        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        pairs = (pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")).checkpoint()
         new = _verified(pairs, texts, threshold).checkpoint()
-        if new.isEmpty():
-            break
-        linked = new if linked is None else linked.union(new)
         tested = pairs if tested is None else tested.union(pairs)
-        found = components(linked).checkpoint()
-    of_text = distinct.select("text_key", "id", "copies")
-    if found is not None:
-        of_text = of_text.join(found, "id", "left").withColumn("id", F.coalesce("class", "id"))
-    return profiled.select("doc_id", "text_key").join(of_text, "text_key").select("doc_id", F.col("id").alias("class_id"), "copies").union(alone)
+        if new.isEmpty():
+            return False
+        links = new if links is None else links.union(new)
+        found = components(links).checkpoint()
+        return True
+
+    def with_class(rows: DataFrame, column: str, name: str) -> DataFrame:
+        if found is None:
+            return rows.withColumn(name, F.col(column))
+        return rows.join(found.select(F.col("id").alias(column), F.col("class").alias(name)), column, "left").withColumn(
+            name, F.coalesce(name, column))
+
+    hub = F.max_by(F.struct("id", "class"), "rank").alias("hub")
+    now = with_class(members, "id", "class")
+    hubs = now.groupBy("band", "key").agg(hub)
+    while test(now.join(hubs, ["band", "key"]).where("class != hub.class").select(F.col("hub.id").alias("a"), F.col("id").alias("b"))):
+        now = with_class(members, "id", "class")
+        main = now.groupBy("band", "key").agg(F.max_by("class", "rank").alias("main"), F.min("class").alias("low"), F.max("class").alias("high"))
+        now = now.join(main.where("low != high").drop("low", "high"), ["band", "key"])
+        hubs = now.where("class != main").groupBy("band", "key").agg(hub)
+
+    now = with_class(members, "id", "class")
+    main = now.groupBy("band", "key").agg(F.max_by("class", "rank").alias("main"))
+    close = _close(now.join(main, ["band", "key"]), distinct.select("id", "sketch"), threshold).checkpoint()
+    # The likeliest partner of each straggler first: most that have a link find their class by it.
+    test(close.groupBy(F.col("straggler").alias("a")).agg(F.max_by("other", F.struct("agreed", "other")).alias("b")))
+    test(with_class(with_class(close, "straggler", "left"), "other", "right").where("left != right").select(
+        F.col("straggler").alias("a"), F.col("other").alias("b")))
+    return found

@@ -44,19 +44,39 @@ def test_near_duplicates_equal_all_pairs(spark):
     rows += [None, "", "", "?!", "?!", "one two", "One, two!", "one three", "again " * 3000, "again " * 3000]
     documents = spark.createDataFrame([(k, t, "x", 1) for k, t in enumerate(rows)], "doc_id long, text string, class_id string, copies int")
     found = {r["doc_id"]: r["class_id"] for r in near_duplicates.classes(documents).collect()}
-    shingles = [{tuple((t or "").split()[k : k + 5]) for k in range(116)} for t in rows[:96]]
-    parent = list(range(len(rows)))
+    expected = _classes_of_all_pairs(rows[:96]) + list(range(96, len(rows)))
+    for a, b in ((99, 100), (101, 102), (104, 105)):
+        expected[b] = expected[a]
+    assert found == dict(enumerate(expected))
 
-    def top(x):
-        return x if parent[x] == x else top(parent[x])
 
-    for a, b in combinations(range(96), 2):
+def _classes_of_all_pairs(texts):
+    """The least position in each text's class, from comparing every text with every other."""
+    words = [t.split() for t in texts]
+    shingles = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in words]
+    least = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
         if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b]):
-            a, b = sorted((top(a), top(b)))
-            parent[b] = a
-    for a, b in ((99, 100), (101, 102), (104, 105)):
-        parent[b] = a
-    assert found == {k: top(k) for k in range(len(rows))}
+            low, high = sorted((least[a], least[b]))
+            least = [low if k == high else k for k in least]
+    return least
+
+
+def test_near_copies_without_a_common_original_equal_all_pairs(spark, monkeypatch):
+    # Copies that differ from each other by about the threshold: few are linked to any one of them.
+    random = np.random.default_rng(8)
+    base = [f"w{k}" for k in range(300)]
+    texts = []
+    for k in range(90):
+        copy = list(base)
+        for at in random.choice(300, random.integers(3, 7), replace=False):
+            copy[at] = f"e{k}x{at}"
+        texts.append(" ".join(copy))
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 20)
+    found = near_duplicates.classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    expected = _classes_of_all_pairs(texts)
+    assert 5 < len(set(expected)) < 85
+    assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(expected))
 
 
 def test_no_documents_have_no_classes(spark):
