@@ -4,14 +4,13 @@ Texts are compared as sets of shingles of five words, weighted by how often each
 (the same words in the same order) are merged first, so a text with a million copies is compared once.
 The rest get ProbMinHash sketches, cut into bands; texts that agree in a whole band share a bucket.
 
-In a bucket nobody is compared with everybody. The text that shares most with all buckets' members is
-the hub, and the others are compared with it; the exact similarity of the whole texts decides. Linked
-texts form classes. Where a bucket still holds several classes, the best text outside its hub's
-class becomes the next hub and meets all members of other classes, and so on until a round finds no
-new link. Most texts have their class by then. The stragglers outside their bucket's main class are held
-against all its other members by their short sketches alone, in blocks of bounded size; only pairs that
-look close enough to be links are compared as whole texts. So no link between two texts of a bucket
-is left out, but for the one in 2,000 or fewer at the very threshold whose sketches differ by chance.
+The text of a bucket that shares most with all buckets' members is its hub, and the others are compared
+with it; the exact similarity of the whole texts decides, and linked texts form classes. Most texts have
+their class by then. The stragglers outside their bucket's main class are held against all its other
+members in blocks of bounded size: by their short sketches first, and as whole texts where those look
+close enough, the likeliest first and only while their classes differ. A block returns the links that
+join classes, never all pairs. So no link between two texts of a bucket is left out, but for the one in
+2,000 or fewer at the very threshold whose sketches differ by chance.
 
 Null and empty texts are alone in their class. A text without words equals only exact copies of it; one
 of fewer than five words, only copies in its words. Repeated rows of one doc_id stay repeated. All other
@@ -20,7 +19,7 @@ columns of the input are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,14 +36,14 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 #: How far below the threshold a similarity estimated from sketches may lie: 3.3 standard errors at 0.8.
 MARGIN = 0.12
-#: Texts on either side of a block in which sketches are compared, about.
-BLOCK_TEXTS = 1000
+#: Texts on either side of a block in which all are held against each other, and their characters, about.
+BLOCK_TEXTS, BLOCK_CHARS = 1000, 10_000_000
 
 
 def profiles(documents: DataFrame) -> DataFrame:
-    """One row (doc_id, text_key, bands, sketch) per document; equal text_keys mean the same words in the same order.
+    """One row (doc_id, text_key, bands, sketch, chars) per document; equal text_keys mean the same words in the same order.
 
-    The sketch holds one byte of each register.
+    The sketch holds 16 bits of each register.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,12 +56,13 @@ def profiles(documents: DataFrame) -> DataFrame:
                 for k in range(ROWS):
                     keys = mix(keys * np.uint64(3) + sketch[:, :, k])
                 bands = [row if size else [] for row, size in zip(keys.view(np.int64).tolist(), np.diff(words.offsets))]
-                short = [row.tobytes() for row in sketch.reshape(len(texts), -1).astype(np.uint8)]
+                short = [row.tobytes() for row in sketch.reshape(len(texts), -1).astype(np.uint16)]
                 yield pa.RecordBatch.from_arrays([ids, pa.array(_text_keys(texts, words), pa.string()), pa.array(bands, pa.list_(pa.int64())),
-                                                  pa.array(short, pa.binary())], ["doc_id", "text_key", "bands", "sketch"])
+                                                  pa.array(short, pa.binary()), pa.array(map(len, texts), pa.int64())],
+                                                 ["doc_id", "text_key", "bands", "sketch", "chars"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, text_key string, bands array<bigint>, sketch binary")
+        run, "doc_id long, text_key string, bands array<bigint>, sketch binary, chars long")
 
 
 def _text_keys(texts: list[str], words) -> list[str | None]:
@@ -78,25 +78,27 @@ def _text_keys(texts: list[str], words) -> list[str | None]:
     return keys
 
 
+def _sets(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The distinct shingles of each text in order, and how often each occurs."""
+    owner, elements, weights = weighted(*shingles_of(words_of(texts), SHINGLE_WORDS))
+    cuts = np.searchsorted(owner, np.arange(1, len(texts)))
+    return list(zip(np.split(elements, cuts), np.split(weights, cuts)))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Those pairs (a, b) whose whole texts are similar enough."""
     sides = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
         texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
 
-    def sets(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-        owner, elements, weights = weighted(*shingles_of(words_of(texts), SHINGLE_WORDS))
-        cuts = np.searchsorted(owner, np.arange(1, len(texts)))
-        return list(zip(np.split(elements, cuts), np.split(weights, cuts)))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: tuple = (None, None)
         for batch in batches:
             a, b, left, right = (batch[c].to_pylist() for c in ("a", "b", "text_a", "text_b"))
             found = []
             for at, run_of in blocks(right):
-                for k, other in enumerate(sets(run_of), at):
+                for k, other in enumerate(_sets(run_of), at):
                     if a[k] != known[0]:
-                        known = a[k], sets([left[k]])[0]
+                        known = a[k], _sets([left[k]])[0]
                     found.append(similarity(known[1], other) >= threshold)
             keep = pa.array(found, pa.bool_())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()).filter(keep), pa.array(b, pa.int64()).filter(keep)], ["a", "b"])
@@ -104,37 +106,68 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     return sides.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def _close(members: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (straggler, other, agreed) of one bucket but different classes whose sketches look similar enough.
-
-    `members` holds (band, key, id, class, main), main being the bucket's main class. Every bucket is a grid of
-    blocks, stragglers by members, so that none of its tasks holds more than a block, whatever its size.
+def _links_in_block(band: int, straggles: np.ndarray, classes: np.ndarray, sketches: np.ndarray, text_at: Callable[[int], str],
+                    threshold: float) -> Iterator[tuple[int, int]]:
+    """Positions of linked texts in one block of a bucket of `band`, enough to join all classes that have links."""
+    others, least, pairs = np.flatnonzero(~straggles), (threshold - MARGIN) * BANDS * ROWS, []
+    for k in np.flatnonzero(straggles):
+        agreed = np.count_nonzero(sketches[others] == sketches[k], axis=1)
+        near = np.flatnonzero((agreed >= least) & (classes[others] != classes[k]))
+        if len(near):  # two texts that share an earlier band meet there
+            same = (sketches[others[near]] == sketches[k]).reshape(-1, BANDS, ROWS)[:, :band].all(axis=2).any(axis=1)
+            near = near[~same]
+            pairs.append(np.stack((agreed[near], np.full(len(near), k), others[near])))
+    if not pairs:
+        return
+    ranked = np.concatenate(pairs, axis=1)
+    joined: dict[int, int] = {}
+    sets: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def top(of: int) -> int:
+        while of in joined:
+            of = joined[of]
+        return of
+
+    for a, b in ranked[1:, np.argsort(-ranked[0], kind="stable")].T.tolist():
+        left, right = top(int(classes[a])), top(int(classes[b]))
+        if left == right:
+            continue
+        for k in (a, b):
+            if k not in sets:
+                sets[k] = _sets([text_at(k)])[0]
+        if similarity(sets[a], sets[b]) >= threshold:
+            joined[left] = right
+            yield a, b
+
+
+def _straggler_links(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) between texts of one bucket but different classes.
+
+    `members` holds (band, key, id, chars, class, main), main being the bucket's main class. Every bucket is a
+    grid of blocks, stragglers by members, so that no task holds more than a block, whatever the bucket's size.
     """
     straggles = F.col("class") != F.col("main")
-    blocks_of = lambda count: F.ceil(count / BLOCK_TEXTS).cast("int")
-    grid = members.groupBy("band", "key").agg(blocks_of(F.count_if(straggles)).alias("rows"), blocks_of(F.count("*")).alias("columns"),
+    chars = lambda rows: F.sum(F.when(rows, F.col("chars")).otherwise(0))
+    parts = lambda rows: F.ceil(F.greatest(F.count_if(rows) / BLOCK_TEXTS, chars(rows) / BLOCK_CHARS)).cast("int")
+    grid = members.groupBy("band", "key").agg(parts(straggles).alias("rows"), parts(F.lit(True)).alias("columns"),
                                               F.count("*").alias("size")).where("rows > 0 AND size > 2").drop("size")
-    placed = members.join(grid, ["band", "key"]).join(sketches, "id")
+    placed = members.join(grid, ["band", "key"])
     own = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     down = placed.where(straggles).withColumn("row", own("rows")).withColumn("column", every("columns")).withColumn("straggler", F.lit(True))
     across = placed.withColumn("column", own("columns")).withColumn("row", every("rows")).withColumn("straggler", F.lit(False))
-    cells = down.unionByName(across).select(F.xxhash64("band", "key", "row", "column").alias("cell"), "straggler", "id", "class", "sketch")
-    least = int(np.ceil((threshold - MARGIN) * BANDS * ROWS))
-
-    def compared(block: pa.Table) -> pa.RecordBatch:
-        cell, ids, of = (block[c].to_numpy() for c in ("cell", "id", "class"))
-        side = block["straggler"].to_numpy()
-        sketch = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
-        found = [np.zeros((3, 0), np.int64)]
-        edges = np.concatenate(([0], np.flatnonzero(np.diff(cell)) + 1, [len(cell)])) if len(cell) else [0]
-        for start, end in zip(edges[:-1], edges[1:]):
-            others = start + np.flatnonzero(~side[start:end])
-            for k in start + np.flatnonzero(side[start:end]):
-                agreed = np.count_nonzero(sketch[others] == sketch[k], axis=1)
-                near = (agreed >= least) & (of[others] != of[k])
-                found.append(np.stack((np.full(near.sum(), ids[k]), ids[others[near]], agreed[near])))
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], ["straggler", "other", "agreed"])
+    cells = down.unionByName(across).select(F.xxhash64("band", "key", "row", "column").alias("cell"), "band", "straggler", "id", "class")
+
+    def linked(rows: pa.Table) -> pa.RecordBatch:
+        cell, band, straggler, ids, of = (rows[c].to_numpy() for c in ("cell", "band", "straggler", "id", "class"))
+        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint16).reshape(-1, BANDS * ROWS)
+        edges, found = np.concatenate(([0], np.flatnonzero(np.diff(cell)) + 1, [len(cell)])), []
+        for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            text_at = lambda k: rows["text"][start + k].as_py()
+            found += [(ids[start + a], ids[start + b]) for a, b in _links_in_block(
+                int(band[start]), straggler[start:end], of[start:end], sketch[start:end], text_at, threshold)]
+        a, b = zip(*found) if found else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -146,12 +179,12 @@ def _close(members: DataFrame, sketches: DataFrame, threshold: float) -> DataFra
             cell = held["cell"].to_numpy()
             whole = int(np.searchsorted(cell, cell[-1]))  # the last block may go on in the next batch
             if whole:
-                yield compared(held.slice(0, whole))
+                yield linked(held.slice(0, whole))
                 held = held.slice(whole)
         if held is not None:
-            yield compared(held)
+            yield linked(held)
 
-    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "straggler long, other long, agreed long").distinct()
+    return cells.join(texts, "id").repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -186,7 +219,8 @@ def classes(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     alone = profiled.where("text_key IS NULL").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(1).cast("long").alias("copies"))
     profiled = profiled.where("text_key IS NOT NULL")
     distinct = profiled.groupBy("text_key").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"),
-                                                F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+                                                F.first("bands").alias("bands"), F.first("sketch").alias("sketch"),
+                                                F.first("chars").alias("chars"))
     of_text = distinct.select("text_key", "id", "copies")
     found = _linked(documents, distinct, threshold)
     if found is not None:
@@ -195,50 +229,26 @@ def classes(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
 
 
 def _linked(documents: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame | None:
-    """(id, class) of the distinct texts (id, bands, sketch) that are similar to another; None if there are none."""
-    buckets = distinct.select("id", F.posexplode("bands").alias("band", "key"))
+    """(id, class) of the distinct texts (id, bands, sketch, chars) that are similar to another; None if there are none."""
+    buckets = distinct.select("id", "chars", F.posexplode("bands").alias("band", "key"))
     sizes = buckets.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
     members = buckets.join(sizes, ["band", "key"]).checkpoint()
     # A text that meets many others in its buckets has been changed least, and is the best to compare with.
     rank = members.groupBy("id").agg(F.sum("size").alias("met"))
-    members = members.join(rank, "id").select("band", "key", "id", F.struct("met", (-F.col("id")).alias("id")).alias("rank")).checkpoint()
+    members = members.join(rank, "id").select("band", "key", "id", "chars", F.struct("met", (-F.col("id")).alias("id")).alias("rank")).checkpoint()
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
         rank.select(F.col("id").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"]).checkpoint()
-    links = tested = found = None
-
-    def test(pairs: DataFrame) -> bool:
-        """Compare the texts of pairs (a, b) not compared yet; whether that finds links, which then are in `found`."""
-        nonlocal links, tested, found
-        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        pairs = (pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")).checkpoint()
-        new = _verified(pairs, texts, threshold).checkpoint()
-        tested = pairs if tested is None else tested.union(pairs)
-        if new.isEmpty():
-            return False
-        links = new if links is None else links.union(new)
-        found = components(links).checkpoint()
-        return True
-
-    def with_class(rows: DataFrame, column: str, name: str) -> DataFrame:
-        if found is None:
-            return rows.withColumn(name, F.col(column))
-        return rows.join(found.select(F.col("id").alias(column), F.col("class").alias(name)), column, "left").withColumn(
-            name, F.coalesce(name, column))
-
-    hub = F.max_by(F.struct("id", "class"), "rank").alias("hub")
-    now = with_class(members, "id", "class")
-    hubs = now.groupBy("band", "key").agg(hub)
-    while test(now.join(hubs, ["band", "key"]).where("class != hub.class").select(F.col("hub.id").alias("a"), F.col("id").alias("b"))):
-        now = with_class(members, "id", "class")
-        main = now.groupBy("band", "key").agg(F.max_by("class", "rank").alias("main"), F.min("class").alias("low"), F.max("class").alias("high"))
-        now = now.join(main.where("low != high").drop("low", "high"), ["band", "key"])
-        hubs = now.where("class != main").groupBy("band", "key").agg(hub)
-
-    now = with_class(members, "id", "class")
-    main = now.groupBy("band", "key").agg(F.max_by("class", "rank").alias("main"))
-    close = _close(now.join(main, ["band", "key"]), distinct.select("id", "sketch"), threshold).checkpoint()
-    # The likeliest partner of each straggler first: most that have a link find their class by it.
-    test(close.groupBy(F.col("straggler").alias("a")).agg(F.max_by("other", F.struct("agreed", "other")).alias("b")))
-    test(with_class(with_class(close, "straggler", "left"), "other", "right").where("left != right").select(
-        F.col("straggler").alias("a"), F.col("other").alias("b")))
-    return found
+
+    hubs = members.groupBy("band", "key").agg(F.max_by("id", "rank").alias("a"))
+    pairs = members.join(hubs, ["band", "key"]).where("id != a").select("a", F.col("id").alias("b")).distinct()
+    links = _verified(pairs, texts, threshold).checkpoint()
+    if links.isEmpty():
+        now = members.withColumn("class", F.col("id"))
+    else:
+        now = members.join(components(links), "id", "left").withColumn("class", F.coalesce("class", "id"))
+    now = now.checkpoint()
+    main = now.groupBy("band", "key").agg(F.max_by("class", "rank").alias("main"), F.min("class").alias("low"), F.max("class").alias("high"))
+    mixed = now.join(main.where("low != high").drop("low", "high"), ["band", "key"]).drop("rank")
+    sketched = texts.join(distinct.select(F.col("id").alias("doc_id"), "sketch"), "doc_id").withColumnRenamed("doc_id", "id")
+    links = links.union(_straggler_links(mixed, sketched, threshold)).checkpoint()
+    return None if links.isEmpty() else components(links)
