@@ -3,9 +3,10 @@
 The tree is fitted on a bounded sample by splitting it into clusters, those into smaller ones and so on.
 Every vector is then filed under one leaf. A query opens the tree best bin first: a priority queue holds
 the branches seen so far, and the one whose centre is nearest is opened next, until enough leaves have
-been reached. How many are enough is calibrated on the sample: the number is widened until the neighbours
-found there are nearly all of the true ones. Scores are inner products of the original vectors in double
-precision.
+been reached. How many are enough is measured: some sampled vectors are kept out of the tree, compared with
+every vector there is, and the number is widened until it reaches nearly all of their true neighbours. So it
+also holds where the sample is a small part of the input. Scores are inner products of the original vectors in
+double precision.
 
 A further component makes all vectors equally long, so that the largest inner product is the smallest
 distance. Equal vectors are searched once, and only as many of their ids are carried along as a result can
@@ -34,8 +35,9 @@ from crashcube.session import shared_dir
 
 #: Numbers in the sample that the tree is fitted on; with 64 components that is 62,500 vectors.
 SAMPLE_NUMBERS = 4_000_000
+#: A leaf is split while it holds more sampled vectors than this, so that each keeps dozens, however large the input.
 BRANCHES, LEAF_VECTORS = 8, 256
-#: Share of the true neighbours that calibration asks for, and the queries it uses.
+#: Share of the true neighbours that calibration asks for, and the queries it uses at most.
 RECALL, TRIALS = 0.97, 200
 SHELVES = 32
 #: Vectors of one shelf, and queries to it, that one task holds, about.
@@ -49,7 +51,6 @@ class Tree:
     longest: float
     centres: list[np.ndarray] = field(default_factory=list)
     children: list[list[int]] = field(default_factory=list)
-    visits: int = 1
     shelf: np.ndarray | None = None  # by node; set for leaves
 
     def extended(self, vectors: np.ndarray, query: bool = False) -> np.ndarray:
@@ -103,25 +104,45 @@ def _clusters(points: np.ndarray, count: int, random: np.random.Generator, round
     return [part for k in range(count) if len(part := points[own == k])]
 
 
-def fit(sample: np.ndarray, longest: float, leaf: int, neighbours: int, recall: float = RECALL) -> Tree:
-    random = np.random.default_rng(11)
+def fit(sample: np.ndarray, longest: float, leaf: int = LEAF_VECTORS) -> Tree:
     tree = Tree(longest)
     points = tree.extended(sample)
-    tree.grow(points, leaf, random)
-    filed = tree.leaves(points)
-    sizes = np.bincount(filed, minlength=len(tree.children))
+    tree.grow(points, leaf, np.random.default_rng(11))
+    sizes = np.bincount(tree.leaves(points), minlength=len(tree.children))
     tree.shelf = (np.cumsum(sizes) - sizes) * SHELVES // (len(sample) + 1)  # close leaves have close numbers
-    trials = random.choice(len(sample), min(TRIALS, len(sample)), replace=False)
-    scores = sample[trials] @ sample.T
-    nearest = np.argsort(-scores, axis=1)[:, 1 : neighbours + 1]
-    total = sum(not kids for kids in tree.children)
-    orders = [tree.best_leaves(x, total) for x in tree.extended(sample[trials], query=True)]
+    return tree
+
+
+def true_neighbours(filed: DataFrame, ids: np.ndarray, trials: np.ndarray, sample: np.ndarray, count: int) -> pa.Table:
+    """(trial, leaf) of the `count` nearest of all filed vectors to each trial, other than itself."""
+    floor = np.full(len(trials), -np.inf)
+    if len(sample) >= count:  # the nearest of all are no farther than the nearest in the sample
+        floor = np.partition(trials @ sample.T, -count, axis=1)[:, -count]
+        floor -= 1e-9 * np.abs(floor)  # sums may be rounded differently there
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            if b.num_rows:
+                scores = trials @ _matrix(b["embedding"]).T
+                trial, at = np.nonzero((scores >= floor[:, None]) & (ids[:, None] != b["id"].to_numpy()))
+                yield pa.RecordBatch.from_arrays([pa.array(trial), b["leaf"].take(pa.array(at)), pa.array(scores[trial, at])],
+                                                 ["trial", "leaf", "score"])
+
+    near = filed.select("id", "embedding", "leaf").mapInArrow(compare, "trial long, leaf long, score double")
+    place = F.row_number().over(Window.partitionBy("trial").orderBy(F.desc("score")))
+    return near.withColumn("place", place).where(F.col("place") <= count).select("trial", "leaf").toArrow()
+
+
+def visits_for(tree: Tree, trials: np.ndarray, near: pa.Table, recall: float) -> int:
+    """How many leaves a query has to open to reach that share of the trials' neighbours."""
+    if not near.num_rows:
+        return 1
     place = np.zeros((len(trials), len(tree.children)), np.int64)
-    for k, order in enumerate(orders):
+    for k, point in enumerate(tree.extended(trials, query=True)):
+        order = tree.best_leaves(point, len(tree.children))
         place[k, order] = np.arange(len(order))
-    needed = np.sort(np.take_along_axis(place, filed[nearest], axis=1).ravel())
-    tree.visits = int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))]) + 1 if len(needed) else 1
-    return tree
+    needed = np.sort(place[near["trial"].to_numpy(), near["leaf"].to_numpy()])
+    return int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))]) + 1
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -182,8 +203,10 @@ def nearest(vectors: DataFrame, every: int, count: int = 20, recall: float = REC
     if not facts["rows"]:
         return spark.createDataFrame([], schema)
     share = min(1.0, SAMPLE_NUMBERS / facts["size"] / facts["rows"])
-    sample = distinct.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < share * 1_000_003).select("embedding").toArrow()
-    tree = fit(_matrix(sample["embedding"]), facts["longest"], max(8, int(LEAF_VECTORS * share)), count, recall)
+    sample = distinct.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < share * 1_000_003).select("id", "embedding").toArrow()
+    ids, points = sample["id"].to_numpy(), _matrix(sample["embedding"])
+    kept_out, fitted = np.split(np.random.default_rng(7).permutation(len(ids)), [min(TRIALS, len(ids) // 5)])
+    tree = fit(points[fitted], facts["longest"])
     sent = spark.sparkContext.broadcast(tree)  # its size is bounded by the sample's
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +220,7 @@ def nearest(vectors: DataFrame, every: int, count: int = 20, recall: float = REC
         for b in batches:
             row, shelves, opened = [], [], []
             for k, point in enumerate(sent.value.extended(_matrix(b["embedding"]), query=True) if b.num_rows else []):
-                leaves = np.sort(sent.value.best_leaves(point, sent.value.visits))
+                leaves = np.sort(sent.value.best_leaves(point, visits))
                 own, first = np.unique(sent.value.shelf[leaves], return_index=True)
                 row += [k] * len(own)
                 shelves += own.tolist()
@@ -207,6 +230,7 @@ def nearest(vectors: DataFrame, every: int, count: int = 20, recall: float = REC
                                              ["id", "embedding", "leaves", "shelf"])
 
     filed = distinct.select("id", "embedding").mapInArrow(file, "id long, embedding array<double>, leaf long, shelf long")
+    visits = visits_for(tree, points[kept_out], true_neighbours(filed, ids[kept_out], points[kept_out], points[fitted], count), recall)
     parts = F.lit(1)
     for row in filed.groupBy("shelf").count().collect():  # one row per shelf
         parts = F.when(F.col("shelf") == row["shelf"], -(-row["count"] // PART_VECTORS)).otherwise(parts)

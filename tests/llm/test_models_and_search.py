@@ -107,6 +107,19 @@ def test_nearest_vectors(spark):
     assert np.mean([len({*answers[q]} & {*truth[q]}) / 10 for q in answers]) >= 0.9
 
 
+def test_recall_holds_where_the_sample_is_a_small_part(spark, monkeypatch):
+    vectors = np.random.default_rng(2).normal(size=(20_000, 16))
+    monkeypatch.setattr(kmeans_tree, "SAMPLE_NUMBERS", 16 * 1_000)
+    found = kmeans_tree.nearest(spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>"), every=100)
+    answers = {}
+    for r in found.collect():
+        answers.setdefault(r["query_id"], set()).add(r["vec_id"])
+    scores = vectors[::100] @ vectors.T
+    scores[np.arange(200), np.arange(0, 20_000, 100)] = -np.inf
+    truth = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([len(answers[100 * k] & {*near}) / 20 for k, near in enumerate(truth.tolist())]) >= 0.93
+
+
 def test_few_vectors_return_all_others(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [2.0, 0.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in kmeans_tree.nearest(few, every=20).orderBy("rank").collect()] == [(0, 1, 2, 2.0), (0, 2, 1, 0.5)]
