@@ -130,12 +130,13 @@ class WordEncoder:
     """Whole texts through a tokenizer that splits at spaces and line breaks and ignores letter case.
 
     Each distinct word is encoded once. Only ASCII words are lowered beforehand, as other letters may
-    compose differently after it.
+    compose differently after it. A text that holds one of the tokenizer's added tokens, such as
+    <|endoftext|>, is encoded whole and as it is: those have ids of their own, and letter case counts in them.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.parts = Remembered(self._encode)
         for text in ("A b", "a  B\n", " a\n\nb "):
             if self.tokenizer.encode(text, add_special_tokens=False).ids != self.encode(["a", "b"], joined=True):
@@ -147,10 +148,15 @@ class WordEncoder:
                 yield np.array(found.ids, np.uint32).tobytes()
 
     def encode(self, texts: list[str], joined: bool = False):
-        words = [(t.lower() if t.isascii() else t).replace("\n", " ").split(" ") for t in texts]
-        found = [np.frombuffer(x, np.uint32) for x in self.parts.join(words)]
+        found = [np.frombuffer(x, np.uint32) for x in self.parts.join([self._words(t) for t in texts])]
         return np.concatenate(found).tolist() if joined else found
 
+    def _words(self, text: str) -> list[str]:
+        low = text.lower()
+        if any(token.lower() in low for token in self.added):
+            return [text]
+        return (low if text.isascii() else text).replace("\n", " ").split(" ")
+
 
 @lru_cache(maxsize=1)
 def encoder_of(definition: str) -> WordEncoder:
