@@ -16,9 +16,11 @@ from crashcube.plans import dimensions as D
 from crashcube.plans import staging
 from crashcube.plans import weather as W
 from crashcube.plans.fact import weather_bands
+from crashcube.plans.loads import Store
 from crashcube.plans.model import Warehouse
 from crashcube.schemas import REGIONS, SURROUNDING_FLAGS
 from crashcube.sources import tables
+from crashcube.sources import warehouse as io
 
 
 def stage_accident_reports(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,8 +45,10 @@ def weather_condition_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weather_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lines that yield no usable observation, with the reason."""
-    return staging.quarantine(tables.weather_log(spark, base_dir))
+    """Lines that yield no usable observation, with the reason, as stored in the run's quarantine table."""
+    store = Store.for_run(spark, "quarantine").create()
+    io.save_new(staging.quarantine(tables.weather_log(spark, base_dir)), store.db, "WeatherLineQuarantine")
+    return store.read("WeatherLineQuarantine")
 
 
 def observation_bands(spark: SparkSession, base_dir: str) -> DataFrame:

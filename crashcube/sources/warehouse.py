@@ -93,6 +93,12 @@ def append(df: DataFrame, db: str, table: str) -> None:
     checked.write.mode("append").insertInto(qualified(db, table))
 
 
+def save_new(df: DataFrame, db: str, table: str) -> None:
+    """Write rows to a new table beside the warehouse tables, external and in a new folder like those."""
+    folder = f"{database_location(df.sparkSession, db)}/{table}-{uuid.uuid4().hex[:12]}"
+    df.write.format(TABLE_FORMAT).option("path", folder).saveAsTable(qualified(db, table))
+
+
 def read_table(spark: SparkSession, db: str, table: str) -> DataFrame:
     """A stored table as it is now; the cached file listing is refreshed first, since appends
     made from another session (a stream's micro-batch) do not invalidate this session's cache."""

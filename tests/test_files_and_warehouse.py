@@ -7,7 +7,7 @@ import os
 import pytest
 
 from crashcube.catalog import JOBS
-from crashcube.plans import loads
+from crashcube.plans import loads, staging, steps
 from crashcube.plans.model import Warehouse
 from crashcube.schemas import ACCIDENT_FILE_SCHEMA
 from crashcube.sources import files, tables
@@ -169,3 +169,12 @@ def test_command_line_build(spark, sf001, capsys):
     printed = capsys.readouterr().out
     assert "Accident" in printed and "WeatherCondition" in printed
     assert io.read_table(spark, db, "Surrounding").count() == 8
+
+
+def test_rejected_log_lines_are_read_back_from_their_table(spark, sf001):
+    stored = steps.weather_line_quarantine(spark, sf001)
+    read = stored.inputFiles()
+    assert read and all("/WeatherLineQuarantine-" in f for f in read)
+    rejected = staging.quarantine(tables.weather_log(spark, sf001))
+    assert stored.columns == rejected.columns and stored.count() > 0
+    assert stored.exceptAll(rejected).count() == rejected.exceptAll(stored).count() == 0
