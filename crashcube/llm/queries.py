@@ -12,8 +12,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashcube.llm import (credentials, kmeans_tree, length_histogram, near_duplicates, packed_ids, piece_agenda,
-                           quality_rules, string_tiling, toxicity)
+from crashcube.llm import (credentials, filter_audit, kmeans_tree, length_histogram, main_text, near_duplicates, packed_ids,
+                           piece_agenda, quality_rules, string_tiling, toxicity)
 from crashcube.session import run_dir
 
 
@@ -92,3 +92,23 @@ def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates that every document belongs to."""
     return near_duplicates.classes(table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extracted(table(spark, folder, "pages"))
+
+
+#: What each filter rejects: few words, much repetition, many capitals, symbols of markup or spam.
+FILTERS = {
+    "A": "words < 50",
+    "B": "100 * distinct_words < 65 * words",
+    "C": "100 * capitals > 5 * code_points",
+    "D": "symbols > 0",
+}
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What those filters, and E for copies of other texts, remove from each source in every order."""
+    failed = filter_audit.failures(table(spark, folder, "documents"), table(spark, folder, "labels"), FILTERS, "source")
+    return filter_audit.orders(failed, "".join(FILTERS) + "E")

@@ -32,8 +32,7 @@ def test_an_article_that_is_not_marked_is_found_by_its_text():
     menu = "<div><a href='/x'>Menu entry</a></div>" * 9
     text = "".join(f"<p>Paragraph {k} of a text that is long enough to be told from a menu of links.</p>" for k in range(5))
     found = M.main_text(f"<body>{menu}<h1>Heading</h1>{text}<p>End.</p>{menu}<div>Tiny print</div></body>")
-    assert found.startswith("Heading\n\nParagraph 0") and found.endswith("links.\n\nEnd.") or "Menu entry" in found.split("End.")[1]
-    assert "Tiny print" not in found and found.count("Paragraph") == 5
+    assert found.startswith("Heading\n\nParagraph 0") and found.endswith("links.\n\nEnd.") and found.count("Paragraph") == 5
 
 
 def test_broken_markup():
