@@ -76,6 +76,8 @@ class PieceCodec:
 
     def merge_short(self, parts: list[str]) -> list[list[int]]:
         """The ids of many short parts; in each step, every part merges the best pair of its agenda."""
+        if not parts:
+            return []
         codes = codes_of("".join(parts)).astype(np.int64)
         part = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
         symbols = self.characters[codes]
@@ -151,7 +153,7 @@ class PieceCodec:
     def _checked(self, parts: list[str]) -> Iterator[bytes]:
         """Ids of parts, compared with the library's; a line break in front keeps its leading space apart."""
         theirs = self.library.encode(["\n" + part for part in parts], num_threads=1)
-        short = iter(self.merge_short([p for p in parts if len(p) < LONGEST]) if parts else [])
+        short = iter(self.merge_short([p for p in parts if len(p) < LONGEST]))
         for part, other in zip(parts, theirs):
             ids = next(short) if len(part) < LONGEST else self.merge(part)
             if ids != other[2:]:
