@@ -10,6 +10,7 @@ Null and empty texts have 0 tokens and count as documents. Special tokens' names
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,22 +21,39 @@ from pyspark.sql import functions as F
 
 #: How byte-level BPE vocabularies of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space that the library's matcher would overflow its stack on, if they were much longer.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}+")
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def encoding_of(ranks: bytes, split: str) -> tiktoken.Encoding:
     tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
     return tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=tokens, special_tokens={})
 
 
+def count_tokens(text: str, encoding: tiktoken.Encoding, unsplit: tiktoken.Encoding) -> int:
+    """Tokens of a whole text. Such a split makes a run of white space one part, but for its last character before a word."""
+    total = at = 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        total += len(encoding.encode_ordinary(text[at : run.start()])) + len(unsplit.encode_ordinary(text[run.start() : end]))
+        at = end
+    return total + len(encoding.encode_ordinary(text[at:]))
+
+
 def lengths(documents: DataFrame, ranks: bytes, split: str = SPLIT) -> DataFrame:
-    """One row (doc_id, n_tokens) per document; `ranks` is the content of a rank file (base64 token, rank)."""
+    """One row (doc_id, n_tokens) per document; `ranks` is the content of a rank file (base64 token, rank).
+
+    `split` ends as the default one does.
+    """
+    if not split.endswith(r"|\s+(?!\S)|\s+"):
+        raise ValueError("the split has to take white space last")
     sent = documents.sparkSession.sparkContext.broadcast((ranks, split))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = encoding_of(*sent.value)
+        encoding, unsplit = encoding_of(*sent.value), encoding_of(sent.value[0], r"[\s\S]+")
         for batch in batches:
-            counts = [len(encoding.encode_ordinary(t.as_py() or "")) for t in batch["text"]]
+            counts = [count_tokens(t.as_py() or "", encoding, unsplit) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, n_tokens long")
