@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,7 +30,7 @@ ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ACCESS_ID = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEXADECIMAL = re.compile(r"[0-9a-f]{32,}")
 #: Weak on their own: a token that mixes cases and digits, and an address of a service.
-RANDOM_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])[A-Za-z0-9+/_-]{24,}")
+RANDOM_TOKEN, MIXED = re.compile(r"[A-Za-z0-9+/_-]{24,}+"), [re.compile(x) for x in ("[0-9]", "[A-Z]", "[a-z]")]
 ENDPOINT = re.compile(r"(?:https?|s3|ftp|jdbc:[a-z]+)://[A-Za-z0-9.:_/-]+")
 
 #: Kinds of spans in the order in which they are listed where several start together.
@@ -58,8 +59,10 @@ def find(text: str | None) -> list[Span]:
     spans = assigned + access + hexadecimal
     if access:  # without an access id no weak candidate has its counterpart
         taken = sorted(spans)
-        secrets = [s for m in RANDOM_TOKEN.finditer(text) if not _overlaps(s := Span(m.start(), "linked_secret", m.end()), taken)
-                   and _near(s, access)]
+        ends = list(accumulate((s.end for s in taken), max))
+        free = lambda s: not (at := bisect_left(taken, (s.end,))) or ends[at - 1] <= s.start
+        tokens = (m for m in RANDOM_TOKEN.finditer(text) if all(kind.search(text, *m.span()) for kind in MIXED))
+        secrets = [s for m in tokens if free(s := Span(m.start(), "linked_secret", m.end())) and _near(s, access)]
         keys = sorted(secrets + assigned)
         spans += secrets
         spans += [s for m in ENDPOINT.finditer(text) if _near(s := Span(m.start(), "linked_endpoint", m.end()), access)
@@ -67,11 +70,6 @@ def find(text: str | None) -> list[Span]:
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
-def _overlaps(span: Span, taken: list[Span]) -> bool:
-    at = bisect_left(taken, (span.end,))
-    return any(other.end > span.start for other in taken[max(0, at - 3):at])
-
-
 def scan(documents: DataFrame) -> DataFrame:
     """One row (doc_id, spans) per document, spans being an array of (kind, start, end)."""
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
