@@ -3,7 +3,7 @@
 The tree is fitted on a bounded sample by splitting it into clusters, those into smaller ones and so on.
 Every vector is then filed under one leaf. A query opens the tree best bin first: a priority queue holds
 the branches seen so far, and the one whose centre is nearest is opened next, until enough leaves have
-been reached. How many are enough is measured: some sampled vectors are kept out of the tree, compared with
+been reached and these hold enough vectors for a whole result. How many leaves are enough is measured: some sampled vectors are kept out of the tree, compared with
 every vector there is, and the number is widened until it reaches nearly all of their true neighbours. So it
 also holds where the sample is a small part of the input. Scores are inner products of the original vectors in
 double precision.
@@ -14,7 +14,8 @@ hold.
 
 Neighbouring leaves stand on one of a fixed number of shelves. A query goes to each shelf once, with the
 list of leaves to open there, and brings back one short list of neighbours, however fine the leaves are.
-A shelf with many vectors, or visited by many queries, is split over several tasks.
+A shelf with many vectors, or visited by many queries, is split over several tasks. Queries filed under close
+leaves form a crowd, and vectors are only sent where a crowd visits their shelf.
 
 Vectors that are null, zero, or hold null or non-finite components take no part; neither do those whose
 number of components is not the most common one. Ties go to the smaller id.
@@ -52,6 +53,7 @@ class Tree:
     centres: list[np.ndarray] = field(default_factory=list)
     children: list[list[int]] = field(default_factory=list)
     shelf: np.ndarray | None = None  # by node; set for leaves
+    held: np.ndarray | None = None  # vectors filed under each leaf, by node
 
     def extended(self, vectors: np.ndarray, query: bool = False) -> np.ndarray:
         rest = np.zeros(len(vectors)) if query else np.sqrt(np.maximum(0, self.longest**2 - np.sum(vectors**2, axis=1)))
@@ -76,10 +78,13 @@ class Tree:
                 open_nodes += [(kid, own[nearest == k]) for k, kid in enumerate(kids)]
         return found
 
-    def best_leaves(self, point: np.ndarray, count: int) -> list[int]:
-        """The first `count` leaves reached when the nearest branch seen so far is always opened next."""
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < count:
+    def best_leaves(self, point: np.ndarray, count: int, vectors: int = 0) -> list[int]:
+        """The first leaves reached when the nearest branch seen so far is always opened next.
+
+        There are `count` of them or more, until they hold so many vectors.
+        """
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < count or held < vectors):
             _, node = heapq.heappop(queue)
             if kids := self.children[node]:
                 far = _distances(point[None], np.stack([self.centres[k] for k in kids]))[0]
@@ -87,6 +92,7 @@ class Tree:
                     heapq.heappush(queue, (distance, kid))
             else:
                 found.append(node)
+                held += self.held[node] if vectors else 0
         return found
 
 
@@ -213,34 +219,47 @@ def nearest(vectors: DataFrame, every: int, count: int = 20, recall: float = REC
         for b in batches:
             if b.num_rows:
                 leaves = sent.value.leaves(sent.value.extended(_matrix(b["embedding"])))
-                yield pa.RecordBatch.from_arrays([b["id"], b["embedding"], pa.array(leaves), pa.array(sent.value.shelf[leaves])],
-                                                 ["id", "embedding", "leaf", "shelf"])
+                yield pa.RecordBatch.from_arrays([b["id"], b["embedding"], b["size"], pa.array(leaves), pa.array(sent.value.shelf[leaves])],
+                                                 ["id", "embedding", "size", "leaf", "shelf"])
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, visits, crowds, split = opening.value
         for b in batches:
             row, shelves, opened = [], [], []
-            for k, point in enumerate(sent.value.extended(_matrix(b["embedding"]), query=True) if b.num_rows else []):
-                leaves = np.sort(sent.value.best_leaves(point, visits))
-                own, first = np.unique(sent.value.shelf[leaves], return_index=True)
+            for k, point in enumerate(tree.extended(_matrix(b["embedding"]), query=True) if b.num_rows else []):
+                leaves = np.sort(tree.best_leaves(point, visits, count + 1))
+                own, first = np.unique(tree.shelf[leaves], return_index=True)
                 row += [k] * len(own)
                 shelves += own.tolist()
                 opened += np.split(leaves, first[1:])
-            yield pa.RecordBatch.from_arrays([b["id"].take(pa.array(row, pa.int64())), b["embedding"].take(pa.array(row, pa.int64())),
-                                              pa.array(opened, pa.list_(pa.int64())), pa.array(shelves, pa.int64())],
-                                             ["id", "embedding", "leaves", "shelf"])
-
-    filed = distinct.select("id", "embedding").mapInArrow(file, "id long, embedding array<double>, leaf long, shelf long")
+            leaf, row = b["leaf"].to_numpy(), pa.array(row, pa.int64())
+            crowd = pa.array(crowds[leaf] + b["id"].to_numpy() % split[leaf], pa.int64())
+            yield pa.RecordBatch.from_arrays([b["id"].take(row), b["embedding"].take(row), pa.array(opened, pa.list_(pa.int64())),
+                                              pa.array(shelves, pa.int64()), crowd.take(row)], ["id", "embedding", "leaves", "shelf", "crowd"])
+
+    place_of = lambda rows: rows.select("id", "embedding", F.size("ids").cast("long").alias("size")).mapInArrow(
+        file, "id long, embedding array<double>, size long, leaf long, shelf long")
+    filed = place_of(distinct)
     visits = visits_for(tree, points[kept_out], true_neighbours(filed, ids[kept_out], points[kept_out], points[fitted], count), recall)
+    asked = place_of(distinct.join(queries.select("embedding"), "embedding", "left_semi"))
+    # Vectors on each shelf; what each leaf holds (of equal vectors, as many as a result can); and the queries filed there.
+    on_shelf, queued = np.zeros(SHELVES, np.int64), np.zeros(len(tree.children), np.int64)
+    tree.held = np.zeros(len(tree.children), np.int64)
+    for row in filed.groupBy("leaf").agg(F.count("*").alias("rows"), F.sum("size").alias("size")).collect():  # one row per leaf
+        tree.held[row["leaf"]] = row["size"]
+        on_shelf[tree.shelf[row["leaf"]]] += row["rows"]
+    for row in asked.groupBy("leaf").count().collect():
+        queued[row["leaf"]] = row["count"]
     parts = F.lit(1)
-    for row in filed.groupBy("shelf").count().collect():  # one row per shelf
-        parts = F.when(F.col("shelf") == row["shelf"], -(-row["count"] // PART_VECTORS)).otherwise(parts)
-    asked = distinct.join(queries.select("embedding"), "embedding", "left_semi").select("id", "embedding")
-    crowds = max(1, -(-asked.count() // PART_VECTORS))
-    # Every part of a shelf's vectors meets every crowd of its queries in a task of its own.
-    filed = filed.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int")).withColumn(
-        "crowd", F.explode(F.sequence(F.lit(0), F.lit(crowds - 1))))
-    asked = asked.mapInArrow(visit, "id long, embedding array<double>, leaves array<bigint>, shelf long").withColumn(
-        "part", F.explode(F.sequence(F.lit(0), (parts - 1).cast("int")))).withColumn("crowd", F.pmod(F.xxhash64("id"), F.lit(crowds)).cast("int"))
+    for shelf, size in enumerate(on_shelf.tolist()):
+        parts = F.when(F.col("shelf") == shelf, max(1, -(-size // PART_VECTORS))).otherwise(parts)
+    split = np.maximum(1, -(-queued // PART_VECTORS))  # a leaf with very many queries has several crowds
+    opening = spark.sparkContext.broadcast((tree, visits, (np.cumsum(queued) - queued) // PART_VECTORS, split))
+    asked = asked.mapInArrow(visit, "id long, embedding array<double>, leaves array<bigint>, shelf long, crowd long").checkpoint()
+    # Every part of a shelf's vectors meets every crowd that visits it in a task of its own.
+    visitors = F.broadcast(asked.groupBy("shelf").agg(F.collect_set("crowd").alias("crowds")))  # one row per shelf
+    filed = filed.join(visitors, "shelf").withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int")).withColumn("crowd", F.explode("crowds")).drop("crowds")
+    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), (parts - 1).cast("int"))))
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
