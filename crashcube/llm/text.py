@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 #: Characters that are turned into arrays at a time; one longer text is handled on its own.
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 250_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -83,7 +83,7 @@ def words_of(texts: list[str]) -> Words:
     inside[1:-1] = folded != 0
     edges = np.flatnonzero(np.diff(inside))
     starts, ends = edges[::2], edges[1::2]
-    up, down = _powers(1 << max(20, int(len(codes)).bit_length()))
+    up, down = _powers(1 << max(18, int(len(codes)).bit_length()))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(folded * up[: len(codes)], dtype=np.uint64)))
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
     offsets = np.searchsorted(starts, begins)
@@ -115,11 +115,14 @@ def shingles_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 class Remembered:
     """Joins what `work` returns for the parts of texts, working out each distinct part once while it is remembered.
 
-    Two generations of parts are kept; the older one is dropped when the younger holds `chars` characters.
+    Two generations of parts are kept; the older one is dropped when the younger takes `memory` bytes.
     """
 
-    def __init__(self, work: Callable[[list[str]], Iterable[bytes]], chars: int = 6_000_000):
-        self.work, self.limit, self.size = work, chars, 0
+    #: Bytes that an entry takes besides its part and result, about.
+    ENTRY = 200
+
+    def __init__(self, work: Callable[[list[str]], Iterable[bytes]], memory: int = 80_000_000):
+        self.work, self.limit, self.size = work, memory, 0
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
@@ -127,12 +130,14 @@ class Remembered:
         """For each text, given as its parts, the results of all parts in a row."""
         young, old, new = self.young, self.old, []
         for part in set().union(*texts) - young.keys():
-            self.size += len(part)
             if part in old:
-                young[part] = old[part]
+                young[part] = found = old[part]
+                self.size += 2 * len(part) + len(found) + self.ENTRY
             else:
                 new.append(part)
-        young.update(zip(new, self.work(new)))
+        for part, found in zip(new, self.work(new)):
+            young[part] = found
+            self.size += 2 * len(part) + len(found) + self.ENTRY
         joined = [b"".join(map(young.__getitem__, parts)) for parts in texts]
         if self.size > self.limit:
             self.old, self.young, self.size = young, {}, 0
