@@ -5,7 +5,9 @@ a rule, a conjunction of conditions such as `symbols > 0.02 AND words <= 310`. A
 with a lasso penalty then weighs the rules, and most weights become 0. What is left is compiled into
 one Spark column expression, so scoring runs no Python and the model can be printed and reviewed.
 
-Null and empty texts have all statistics 0 and are scored by the rules that hold there.
+Null and empty texts have all statistics 0 and are scored by the rules that hold there. Where the labels
+can't tell texts apart (there are none, or of one class only, or all statistics agree), every text gets the
+share of good ones among the labelled, and 0 without any.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from functools import reduce
+from math import exp, log
 from operator import add, and_
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -62,6 +65,8 @@ class RuleModel:
 
     def score(self, values: dict[str, Column]) -> Column:
         """The probability of good quality as a column expression over the statistics."""
+        if not self.rules:
+            return F.lit(1 / (1 + exp(-self.intercept)))
         margin = reduce(add, [F.when(_holds(rule, values), weight).otherwise(0.0) for rule, weight in self.rules],
                         F.lit(self.intercept))
         return 1 / (1 + F.exp(-margin))
@@ -105,13 +110,16 @@ def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS)
     names = list(statistics(F.lit("")))
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most about `sample_rows` rows
     rows = rows.select("label", *[c.cast("double").alias(n) for n, c in statistics(F.col("text")).items()])
-    rows = VectorAssembler(inputCols=names, outputCol="features").transform(rows).coalesce(4).persist()
+    rows = VectorAssembler(inputCols=names, outputCol="features").transform(rows).repartition(4).persist()
     try:
+        good, texts = rows.agg(F.sum("label"), F.count("*")).first()
+        if not 0 < (good or 0) < texts:
+            return RuleModel((), 700.0 if good else -700.0)  # 1 or 0 as a probability
         forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, featureSubsetStrategy="onethird", seed=7,
                                         minInstancesPerNode=5).fit(rows)
         rules = sorted(set().union(*[paths(tree.toDebugString, names) for tree in forest.trees]))
         if not rules:
-            raise ValueError("labels of both classes, told apart by the statistics, are needed to fit quality rules")
+            return RuleModel((), log(good / (texts - good)))
         values = {n: F.col(n) for n in names}
         held = [_holds(rule, values).cast("double").alias(f"rule{i}") for i, rule in enumerate(rules)]
         table = VectorAssembler(inputCols=[f"rule{i}" for i in range(len(rules))], outputCol="rules").transform(

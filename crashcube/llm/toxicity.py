@@ -6,7 +6,8 @@ ratios scale the features of a logistic classifier, so that n-grams that tell no
 zero. The finished model is one table of weights, and a text's score is read from all of its text.
 
 Null and empty texts have no n-grams and get the score of the intercept. Repeated rows are scored
-alike. Other columns of the input are left as they are.
+alike. Other columns of the input are left as they are. Without labelled texts of both classes nothing tells
+texts apart: each gets the score 1 if all labelled ones are toxic, and 0 otherwise.
 """
 
 from __future__ import annotations
@@ -71,7 +72,7 @@ class ToxicityModel:
 def _sample(labelled: DataFrame, per_class: int) -> DataFrame:
     """About `per_class` rows of each label, chosen by a hash of the id, with the weight each stands for."""
     counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
-    share = F.lit(0.0)
+    share = F.lit(1.0)
     for label, count in counts.items():
         share = F.when(F.col("label") == label, min(1.0, per_class / count)).otherwise(share)
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003
@@ -110,7 +111,7 @@ def fit(documents: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_
         texts[row["label"]] += 1
         found[row["label"], np.frombuffer(row["slots"], np.int32)] += 1
     if not texts.all():
-        raise ValueError("labels of both classes are needed to fit a toxicity model")
+        return ToxicityModel(np.zeros(1 << SLOTS_LOG2, np.float32), 500.0 if texts[1] else -500.0)
     clean, toxic = (found + 1) / (texts[:, None] + 2)
     ratio = np.log(toxic / clean)
     ratio[(found.sum(axis=0) < MIN_TEXTS) | (np.abs(ratio) < MIN_RATIO)] = 0

@@ -120,6 +120,24 @@ def test_recall_holds_where_the_sample_is_a_small_part(spark, monkeypatch):
     assert np.mean([len(answers[100 * k] & {*near}) / 20 for k, near in enumerate(truth.tolist())]) >= 0.93
 
 
+def test_tight_groups_give_whole_results(spark, monkeypatch):
+    # A tree fitted on a few vectors, tight groups of many and far ones of few: some leaves hold almost nothing.
+    random = np.random.default_rng(6)
+    centres, sizes = random.normal(size=(60, 8)) * 3, random.choice([3, 4, 60], 60)
+    vectors = np.concatenate([c + random.normal(size=(n, 8)) / 100 for c, n in zip(centres, sizes)])
+    monkeypatch.setattr(kmeans_tree, "PART_VECTORS", 40)
+    monkeypatch.setattr(kmeans_tree, "LEAF_VECTORS", 4)
+    rows = list(enumerate(random.permutation(vectors).tolist()))
+    found = kmeans_tree.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), every=5).collect()
+    whole = np.array([v for _, v in rows])
+    answers = {}
+    for r in found:
+        answers.setdefault(r["query_id"], {})[r["rank"]] = r["vec_id"]
+    assert len(answers) == len(whole[::5]) and all(sorted(a) == list(range(1, 21)) and q not in a.values() for q, a in answers.items())
+    truth = {q: [k for k in np.argsort(-whole @ whole[q]) if k != q][:20] for q in answers}
+    assert np.mean([len({*answers[q].values()} & {*truth[q]}) / 20 for q in answers]) >= 0.9
+
+
 def test_few_vectors_return_all_others(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [2.0, 0.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in kmeans_tree.nearest(few, every=20).orderBy("rank").collect()] == [(0, 1, 2, 2.0), (0, 2, 1, 0.5)]
@@ -147,6 +165,17 @@ def test_odd_texts_are_scored(spark, odd):
     assert [round(r["good"], 3) for r in quality_rules.with_scores(texts, rule, "good").collect()] == [0.269] * 5
 
 
+def test_labels_that_tell_nothing_apart(spark):
+    texts = spark.createDataFrame([(k, f"text {k}") for k in range(6)], "doc_id long, text string")
+    for marks, score in (([], 0), ([0, 0, 0], 0), ([1, 1, 1], 1), ([None, 7], 0)):
+        labels = spark.createDataFrame(list(enumerate(marks)), "doc_id long, label int")
+        assert {round(r["score"], 6) for r in toxicity.score(texts, toxicity.fit(texts, labels)).collect()} == {score}
+        assert {round(r["score"], 6) for r in quality_rules.with_scores(texts, quality_rules.fit(texts, labels)).collect()} == {score}
+    same = spark.createDataFrame([(k, "same") for k in range(6)], texts.schema)
+    half = spark.createDataFrame([(k, int(k < 2)) for k in range(4)], "doc_id long, label int")
+    assert {round(r["score"], 6) for r in quality_rules.with_scores(same, quality_rules.fit(same, half)).collect()} == {0.5}
+
+
 def test_paths_of_a_printed_tree():
     tree = "tree\n  If (feature 0 <= 1.5)\n   If (feature 1 > 2.0)\n    Predict: 1\n   Else (feature 1 <= 2.0)\n    Predict: 0\n  Else (feature 0 > 1.5)\n   Predict: 0\n"
     a, b = ("a", 1.5, False), ("b", 2.0, True)
