@@ -28,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -44,11 +44,17 @@ def width(vocabulary: int) -> int:
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
+    if len(ids) and int(ids.max()) >> bits:
+        raise ValueError(f"the id {ids.max()} does not fit {bits} bits")
+    if bits in (8, 16, 32):  # whole bytes have the same form
+        return ids.astype(f"<u{bits // 8}").tobytes()
     each = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=bits, bitorder="little")
     return np.packbits(each, bitorder="little").tobytes()
 
 
 def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
+    if bits in (8, 16, 32):
+        return np.frombuffer(data, f"<u{bits // 8}", count).astype(np.uint32)
     each = np.unpackbits(np.frombuffer(data, np.uint8), count=bits * count, bitorder="little").reshape(count, bits)
     whole = np.zeros((count, 4), np.uint8)
     packed = np.packbits(each, axis=1, bitorder="little")
@@ -129,33 +135,53 @@ class Reader:
 class WordEncoder:
     """Whole texts through a tokenizer that splits at spaces and line breaks and ignores letter case.
 
-    Each distinct word is encoded once. Only ASCII words are lowered beforehand, as other letters may
+    Each distinct word is encoded once, many in one text with an added token between them, whose id then tells
+    them apart. Only ASCII words are lowered beforehand, as other letters may
     compose differently after it. A text that holds one of the tokenizer's added tokens, such as
     <|endoftext|>, is encoded whole and as it is: those have ids of their own, and letter case counts in them.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.added = [token.content for token in added.values()]
+        self.border = next(((i, token.content) for i, token in added.items() if token.special and not (token.lstrip or token.rstrip)), None)
         self.parts = Remembered(self._encode)
         for text in ("A b", "a  B\n", " a\n\nb "):
             if self.tokenizer.encode(text, add_special_tokens=False).ids != self.encode(["a", "b"], joined=True):
                 raise ValueError("this tokenizer keeps spaces or letter case, which is not supported")
 
-    def _encode(self, words: list[str]) -> Iterator[bytes]:
-        for k in range(0, len(words), 10_000):
-            for found in self.tokenizer.encode_batch_fast(words[k : k + 10_000], add_special_tokens=False):
-                yield np.array(found.ids, np.uint32).tobytes()
+    def _encode(self, words: list[str]) -> list[bytes]:
+        each = lambda texts: [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found: list[bytes] = [b""] * len(words)
+        alone = [k for k, word in enumerate(words) if not self.border or len(word) > 1_000 or self._holds_added(word)]
+        for k, ids in zip(alone, each([words[k] for k in alone])):
+            found[k] = ids.tobytes()
+        joined = sorted({*range(len(words))} - {*alone})
+        for at in range(0, len(joined), 50_000):
+            runs = [joined[k : k + 500] for k in range(at, min(at + 50_000, len(joined)), 500)]
+            for run, ids in zip(runs, each([self.border[1].join([words[k] for k in run]) for run in runs])):
+                ends = np.append(np.flatnonzero(ids == self.border[0]), len(ids))
+                if len(ends) != len(run):
+                    raise ValueError("the added token between words does not keep them apart")
+                start = 0
+                for k, end in zip(run, ends.tolist()):
+                    found[k] = ids[start:end].tobytes()
+                    start = end + 1
+        return found
+
+    def _holds_added(self, text: str) -> bool:
+        low = text.lower()
+        return any(token.lower() in low for token in self.added)
 
     def encode(self, texts: list[str], joined: bool = False):
         found = [np.frombuffer(x, np.uint32) for x in self.parts.join([self._words(t) for t in texts])]
         return np.concatenate(found).tolist() if joined else found
 
     def _words(self, text: str) -> list[str]:
-        low = text.lower()
-        if any(token.lower() in low for token in self.added):
+        if self._holds_added(text):
             return [text]
-        return (low if text.isascii() else text).replace("\n", " ").split(" ")
+        return (text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
 
 
 @lru_cache(maxsize=1)
@@ -164,45 +190,78 @@ def encoder_of(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def encoded(documents: DataFrame, definition: str, end_id: int, bits: int) -> DataFrame:
-    """One row (doc_id, ids, count) per document: its ids with the end id, packed, and how many there are."""
-    sent = documents.sparkSession.sparkContext.broadcast(definition)
+def width_for(definition: str) -> int:
+    """The fewest bits that hold every id of a tokenizer."""
+    tokenizer = Tokenizer.from_str(definition)
+    return width(1 + max(tokenizer.get_vocab(with_added_tokens=True).values(), default=0))
+
+
+def encoded(documents: DataFrame, definition: str, end_id: int) -> DataFrame:
+    """One row (doc_id, ids) per document: its ids with the end id, as unsigned integers of 16 or 32 bits."""
+    sent, kind = documents.sparkSession.sparkContext.broadcast(definition), _plain(max(width_for(definition), width(end_id + 1)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(sent.value)
         for batch in batches:
             for at, texts in blocks(batch["text"].to_pylist()):
-                ids = [np.append(x, np.uint32(end_id)) for x in encoder.encode(texts)]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, len(texts)), pa.array([pack(x, bits) for x in ids], pa.binary()),
-                                                  pa.array([len(x) for x in ids], pa.int64())], ["doc_id", "ids", "count"])
+                ids = [np.append(x, np.uint32(end_id)).astype(kind).tobytes() for x in encoder.encode(texts)]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, len(texts)), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids binary")
+
+
+def _plain(bits: int) -> str:
+    """How ids of so many bits travel between tasks."""
+    return "<u2" if bits <= 16 else "<u4"
+
+
+def storage(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder that Spark names, and the folder's path there."""
+    return fs.FileSystem.from_uri(pyarrow_uri(folder))
+
+
+def pyarrow_uri(folder: str) -> str:
+    """A folder's address as pyarrow writes it; Spark names the connector in some schemes."""
+    scheme, found, rest = folder.partition("://")
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest}" if found else folder
+
+
+def file_of(doc_id: Column, borders: list[float]) -> Column:
+    """How many of the ascending `borders` lie below a doc_id, by binary search; 0 for null."""
+    if not borders:
+        return F.lit(0)
+    sorted_borders, steps = F.array(*map(F.lit, borders)), [1 << k for k in reversed(range(len(borders).bit_length()))]
+
+    def step(at: Column, size: Column) -> Column:
+        there = F.least(at + size, F.lit(len(borders)))
+        return F.when((at + size <= len(borders)) & (F.element_at(sorted_borders, there) < doc_id), at + size).otherwise(at)
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, ids binary, count long")
+    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), step)
 
 
 def write(rows: DataFrame, doc_ids: DataFrame, folder: str, bits: int, files: int | None = None) -> list[tuple[str, int, int]]:
-    """Write rows of packed ids into a new folder; (path, documents, ids) of each file, in order.
+    """Write rows of ids into a new folder, `bits` for each; (path, documents, ids) of each file, in order.
 
     `doc_ids` holds the doc_id of every row and decides which file takes which. `files` defaults to the
     session's number of shuffle partitions.
     """
     spark = rows.sparkSession
-    files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files, kind = files or int(spark.conf.get("spark.sql.shuffle.partitions")), _plain(bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = (b for b in batches if b.num_rows)
         first = next(batches, None)
         if first is None:
             return
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = storage(folder)
         store.create_dir(root, recursive=True)
         path = f"{root}/ids-{TaskContext.get().partitionId():06d}.bin"
         passing = f"{path}.{uuid.uuid4().hex}"
         with store.open_output_stream(passing) as out:
             writer = Writer(out, bits)
             for batch in chain([first], batches):
-                for doc_id, packed, count in zip(*(batch[c].to_pylist() for c in ("doc_id", "ids", "count"))):
-                    writer.add(doc_id, unpack(packed, bits, count))
+                for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()):
+                    writer.add(doc_id, np.frombuffer(ids, kind))
             writer.close()
         store.move(passing, path)
         made = [[path], [len(writer.doc_ids)], [writer.starts[-1]]]
@@ -210,10 +269,9 @@ def write(rows: DataFrame, doc_ids: DataFrame, folder: str, bits: int, files: in
 
     # The cuts come from the ids alone: a range partitioning would encode all texts once more to sample them.
     share = [k / files for k in range(1, files)]
-    cuts = sorted(set(doc_ids.select(F.col("doc_id").cast("long")).approxQuantile("doc_id", share, 0.001))) if share else []
-    file = F.coalesce(F.aggregate(F.array(*map(F.lit, cuts)), F.lit(0), lambda n, cut: n + (F.col("doc_id") > cut).cast("int")), F.lit(0)) \
-        if cuts else F.lit(0)
-    ordered = rows.repartitionById(len(cuts) + 1, file).sortWithinPartitions(F.col("doc_id").asc_nulls_first())
+    exact = min(0.001, 0.1 / files)  # borders are off by a tenth of a file at most
+    cuts = sorted(set(doc_ids.select(F.col("doc_id").cast("long")).approxQuantile("doc_id", share, exact))) if share else []
+    ordered = rows.repartitionById(len(cuts) + 1, file_of(F.col("doc_id"), cuts)).sortWithinPartitions(F.col("doc_id").asc_nulls_first())
     made = ordered.mapInArrow(run, "path string, documents long, ids long").collect()  # one row per file
     return sorted((r["path"], r["documents"], r["ids"]) for r in made)
 
@@ -224,7 +282,7 @@ def read(spark: SparkSession, folder: str, files: list[tuple[str, int, int]]) ->
     sent = spark.sparkContext.broadcast([(path, start) for (path, _, _), start in zip(files, starts)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(folder)
+        store, _ = storage(folder)
         for batch in batches:
             for k in batch["id"].to_pylist():
                 path, base = sent.value[k]

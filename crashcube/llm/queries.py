@@ -66,10 +66,9 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents, write their ids in fixed-width files and read those back."""
-    documents, bits = table(spark, folder, "documents"), packed_ids.width(49_408)
-    encoded = packed_ids.encoded(documents, vocabulary("word_bpe_49k.json").decode(), end_id=2, bits=bits)
-    target = run_dir(spark, "packed-ids")
-    files = packed_ids.write(encoded, documents, target, bits)
+    documents, definition = table(spark, folder, "documents"), vocabulary("word_bpe_49k.json").decode()
+    encoded, target = packed_ids.encoded(documents, definition, end_id=2), run_dir(spark, "packed-ids")
+    files = packed_ids.write(encoded, documents, target, packed_ids.width_for(definition))
     return packed_ids.read(spark, target, files)
 
 
