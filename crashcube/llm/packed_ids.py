@@ -18,6 +18,7 @@ Null and empty texts hold the end id alone; a null doc_id sorts first and reads
 from __future__ import annotations
 
 import io
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -144,7 +145,8 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         added = self.tokenizer.get_added_tokens_decoder()
-        self.added = [token.content for token in added.values()]
+        #: Whether a text holds an added token, in any letter case.
+        self.holds_added = re.compile("|".join(re.escape(token.content) for token in added.values()) or r"(?!)", re.IGNORECASE).search
         self.border = next(((i, token.content) for i, token in added.items() if token.special and not (token.lstrip or token.rstrip)), None)
         self.parts = Remembered(self._encode)
         for text in ("A b", "a  B\n", " a\n\nb "):
@@ -154,7 +156,7 @@ class WordEncoder:
     def _encode(self, words: list[str]) -> list[bytes]:
         each = lambda texts: [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         found: list[bytes] = [b""] * len(words)
-        alone = [k for k, word in enumerate(words) if not self.border or len(word) > 1_000 or self._holds_added(word)]
+        alone = [k for k, word in enumerate(words) if not self.border or len(word) > 1_000 or self.holds_added(word)]
         for k, ids in zip(alone, each([words[k] for k in alone])):
             found[k] = ids.tobytes()
         joined = sorted({*range(len(words))} - {*alone})
@@ -170,16 +172,12 @@ class WordEncoder:
                     start = end + 1
         return found
 
-    def _holds_added(self, text: str) -> bool:
-        low = text.lower()
-        return any(token.lower() in low for token in self.added)
-
     def encode(self, texts: list[str], joined: bool = False):
         found = [np.frombuffer(x, np.uint32) for x in self.parts.join([self._words(t) for t in texts])]
         return np.concatenate(found).tolist() if joined else found
 
     def _words(self, text: str) -> list[str]:
-        if self._holds_added(text):
+        if self.holds_added(text):
             return [text]
         return (text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
 

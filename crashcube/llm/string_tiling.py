@@ -27,6 +27,8 @@ from crashcube.llm.text import blocks, rolling, words_of
 
 RUN_WORDS = 5
 COVERAGE = 0.8
+#: Pairs of equal places, of a document and an item, that are held at once, about.
+PAIRS = 500_000
 #: Characters of items that are sent to every task at once.
 BLOCK_CHARS = 20_000_000
 
@@ -60,15 +62,31 @@ def tile(document: np.ndarray, item: np.ndarray, runs: list[tuple[int, int, int]
     return tiles
 
 
-def shared_runs(places: np.ndarray, in_item: np.ndarray, least: int) -> list[tuple[int, int, int]]:
-    """Maximal shared runs from all pairs of places (document, item) whose next `least` words agree."""
+def joined(places: np.ndarray, in_item: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of matching places (document, item, how many), each joined with the one that continues it."""
     order = np.lexsort((places, places - in_item))
-    places, in_item = places[order], in_item[order]
+    places, in_item, sizes = places[order], in_item[order], sizes[order]
     new = np.ones(len(places), bool)
-    new[1:] = (np.diff(places) != 1) | (np.diff(places - in_item) != 0)
+    new[1:] = (places[1:] != places[:-1] + sizes[:-1]) | (np.diff(places - in_item) != 0)
     first = np.flatnonzero(new)
-    size = np.diff(np.append(first, len(places))) + least - 1
-    return list(zip(places[first].tolist(), in_item[first].tolist(), size.tolist()))
+    return places[first], in_item[first], np.add.reduceat(sizes, first) if len(first) else sizes
+
+
+def shared_runs(document: np.ndarray, item: np.ndarray, least: int) -> list[tuple[int, int, int]]:
+    """Maximal runs of equal words, `least` or more, as (place in document, place in item, words).
+
+    `document` and `item` are hashes of `least` words in a row. Pairs of equal places are held in bounded slices.
+    """
+    entries = np.argsort(item, kind="stable")
+    first = np.searchsorted(item[entries], document)
+    counts = np.searchsorted(item[entries], document, side="right") - first
+    seeds = np.flatnonzero(counts)
+    first, counts, found = first[seeds], counts[seeds], []
+    for k in np.split(np.arange(len(seeds)), np.flatnonzero(np.diff(np.cumsum(counts) // PAIRS)) + 1):
+        pair = np.arange(counts[k].sum()) - np.repeat(np.cumsum(counts[k]) - counts[k], counts[k]) + np.repeat(first[k], counts[k])
+        found.append(joined(np.repeat(seeds[k], counts[k]), entries[pair], np.ones(len(pair), np.int64)))
+    places, in_item, sizes = joined(*(np.concatenate(x) for x in zip(*found)))
+    return list(zip(places.tolist(), in_item.tolist(), (sizes + least - 1).tolist()))
 
 
 class Items:
@@ -98,23 +116,23 @@ class Items:
             hit = np.flatnonzero(hashes[np.minimum(low, len(hashes) - 1)] == found)
             if not len(hit):
                 continue
-            low, count = low[hit], np.searchsorted(hashes, found[hit], side="right") - low[hit]
-            place = np.repeat(hit, count)
-            entry = np.arange(len(place)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
-            item, entry = items[entry], at[entry]
-            order = np.argsort(item, kind="stable")
-            for part in np.split(order, np.flatnonzero(np.diff(item[order])) + 1):
-                words = self.words[item[part[0]]]
+            # Where the document's different runs stand in the items; how often it repeats them doesn't matter yet.
+            shared = np.unique(found[hit])
+            low = np.searchsorted(hashes, shared)
+            count = np.searchsorted(hashes, shared, side="right") - low
+            entry = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
+            order = entry[np.argsort(items[entry], kind="stable")]
+            for part in np.split(order, np.flatnonzero(np.diff(items[order])) + 1):
+                words = self.words[items[part[0]]]
                 touched = np.zeros(len(words) + 1, np.int64)
-                seeds = np.unique(entry[part])
-                np.add.at(touched, seeds, 1)
-                np.add.at(touched, seeds + least, -1)
+                np.add.at(touched, at[part], 1)
+                np.add.at(touched, at[part] + least, -1)
                 if np.count_nonzero(np.cumsum(touched)) < coverage * len(words):
                     continue  # even all shared runs together cover too little
-                tiles = tile(document, words, shared_runs(place[part], entry[part], least), least)
+                tiles = tile(document, words, shared_runs(found, rolling(words, least), least), least)
                 share = sum(t[2] for t in tiles) / len(words)
                 if share >= coverage:
-                    yield self.ids[item[part[0]]], share, len(tiles), max(t[2] for t in tiles)
+                    yield self.ids[items[part[0]]], share, len(tiles), max(t[2] for t in tiles)
 
 
 def leaked_items(documents: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, run_words: int = RUN_WORDS,
