@@ -133,12 +133,24 @@ class Reader:
             at = to
 
 
+#: Letters, and ASCII punctuation other than apostrophes after them.
+ENDING = re.compile(r"([^\W\d_]++)([!-&(-/:-@\[-`{-~]++)")
+
+
+def _latin(text: str) -> bool:
+    """Whether all characters are among the first 256."""
+    try:
+        return bool(text.encode("latin-1"))
+    except UnicodeEncodeError:
+        return False
+
+
 class WordEncoder:
     """Whole texts through a tokenizer that splits at spaces and line breaks and ignores letter case.
 
     Each distinct word is encoded once, many in one text with an added token between them, whose id then tells
-    them apart. Only ASCII words are lowered beforehand, as other letters may
-    compose differently after it. A text that holds one of the tokenizer's added tokens, such as
+    them apart; punctuation at its end is encoded apart from the letters before it, as the tokenizer splits there.
+    Only texts in Latin letters are lowered beforehand, as others may compose differently after it. A text that holds one of the tokenizer's added tokens, such as
     <|endoftext|>, is encoded whole and as it is: those have ids of their own, and letter case counts in them.
     """
 
@@ -148,12 +160,16 @@ class WordEncoder:
         #: Whether a text holds an added token, in any letter case.
         self.holds_added = re.compile("|".join(re.escape(token.content) for token in added.values()) or r"(?!)", re.IGNORECASE).search
         self.border = next(((i, token.content) for i, token in added.items() if token.special and not (token.lstrip or token.rstrip)), None)
-        self.parts = Remembered(self._encode)
+        self.parts = Remembered(self._encode, memory=120_000_000)
+        self.pieces = Remembered(self._encode_pieces, memory=60_000_000)
         for text in ("A b", "a  B\n", " a\n\nb "):
             if self.tokenizer.encode(text, add_special_tokens=False).ids != self.encode(["a", "b"], joined=True):
                 raise ValueError("this tokenizer keeps spaces or letter case, which is not supported")
 
     def _encode(self, words: list[str]) -> list[bytes]:
+        return self.pieces.join([[m[1], m[2]] if (m := ENDING.fullmatch(word)) and m[1].lower().isalpha() else [word] for word in words])
+
+    def _encode_pieces(self, words: list[str]) -> list[bytes]:
         each = lambda texts: [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         found: list[bytes] = [b""] * len(words)
         alone = [k for k, word in enumerate(words) if not self.border or len(word) > 1_000 or self.holds_added(word)]
@@ -179,7 +195,7 @@ class WordEncoder:
     def _words(self, text: str) -> list[str]:
         if self.holds_added(text):
             return [text]
-        return (text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
+        return (text.lower() if text.isascii() or _latin(text) else text).replace("\n", " ").split(" ")
 
 
 @lru_cache(maxsize=1)
@@ -201,7 +217,7 @@ def encoded(documents: DataFrame, definition: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(sent.value)
         for batch in batches:
-            for at, texts in blocks(batch["text"].to_pylist()):
+            for at, texts in blocks(batch["text"].to_pylist(), 1_000_000):
                 ids = [np.append(x, np.uint32(end_id)).astype(kind).tobytes() for x in encoder.encode(texts)]
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, len(texts)), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
