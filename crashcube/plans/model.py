@@ -38,7 +38,7 @@ class Warehouse:
                    log_pattern: str = "weather*") -> "Warehouse":
         """The warehouse over raw files: regional accident and geography CSVs and text logs."""
         return cls(spark, files.read_accident_files(spark, base_dir), files.read_geo_files(spark, base_dir),
-                   files.read_log_files(spark, base_dir, log_pattern), unknown_member)
+                   files.read_log_lines(spark, base_dir, log_pattern), unknown_member)
 
     @cached_property
     def accidents(self) -> DataFrame:

@@ -1,54 +1,63 @@
 """Readers for the raw files as delivered: regional CSV files and the text log.
 
-Accident files are named ``mainData<Region>.csv`` and geography files
-``geoData<Region>.csv``; both have a header row, ``"`` quoting and bind to a
-fixed schema by position.  A field that does not parse becomes null.  The region
-of a row is taken from its file name, so one scan covers all regions.  The
-weather log is any number of ``weather*`` text files read one row per line.
+Accident files are named ``main<Region>.csv`` or ``mainData<Region>.csv`` and
+geography files ``geoData<Region>.csv``; both have a header row, ``"`` quoting and
+bind to a fixed schema by position.  A field that does not parse becomes null.
+The region of a row is taken from its file name, so one scan covers all regions.
+The weather log is any number of ``weather*`` text files read one row per line.
+
+An empty field is null, a quoted empty one (``""``) the empty string, a quote
+within a field is doubled, and quoted fields keep line breaks, backslashes and
+spaces.  As only a whole file tells which line breaks end a row, each CSV file is
+read by one task: a large region is delivered as a folder of that name holding
+several files, as the writers here leave it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from crashcube.schemas import ACCIDENT_FILE_SCHEMA, GEO_FILE_SCHEMA, REGIONS
+from crashcube.schemas import ACCIDENT_FILE_SCHEMA, GEO_FILE_SCHEMA
 
 ACCIDENT_FILE_PREFIX = "mainData"
+ACCIDENT_FILE_START = "main"
 GEO_FILE_PREFIX = "geoData"
 
-# Reader options: a header to skip, double-quote quoting, doubled quotes as escapes,
-# and malformed fields turned into nulls instead of failing the job.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# A header to skip, double-quote quoting, doubled quotes as escapes, line breaks and spaces within fields.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "lineSep": "\n", "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def _region_from_file(prefix: str):
-    # A regional file is either a plain file or a folder of part files of that name.
-    return F.regexp_extract(F.col("_metadata.file_path"), rf"/{prefix}([^/]*)\.csv(/|$)", 1)
+def _region_from_file(start: str):
+    # A regional file is either a plain file or a folder of part files of that name; its address is percent-encoded.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(path, rf"/{start}(?:Data)?([^/]*)\.csv(/[^/]*)?$", 1)
 
 
-def _regional_csv(spark: SparkSession, base_dir: str, prefix: str, schema, regions: Iterable[str] | None,
+def _regional_csv(spark: SparkSession, base_dir: str, start: str, schema, regions: Iterable[str] | None,
                   options: dict | None) -> DataFrame:
     names = None if regions is None else list(regions)
     if names == []:
         empty = [(f.name, f.dataType) for f in schema.fields] + [("region", "string")]
         return spark.createDataFrame([], ", ".join(f"`{n}` {t if isinstance(t, str) else t.simpleString()}"
                                                     for n, t in empty))
-    # One scan: of all files of this kind, or through a brace glob over the names of some regions.
-    glob = f"{base_dir.rstrip('/')}/{prefix}{'*' if names is None else '{' + ','.join(names) + '}'}.csv"
-    opts = dict(CSV_OPTIONS)
-    opts.update(options or {})
-    df = spark.read.schema(schema).options(**opts).csv(glob)
-    return df.select(*schema.fieldNames(), _region_from_file(prefix).alias("region"))
+    # The reader turns an empty field into this text and this text into null; no data can hold it.
+    missing = uuid.uuid4().hex
+    opts = {**CSV_OPTIONS, "mode": "PERMISSIVE", "nullValue": missing, "emptyValue": "", **(options or {})}
+    df = spark.read.schema(schema).options(**opts).csv(f"{base_dir.rstrip('/')}/{start}*.csv")
+    rows = df.select(*schema.fieldNames(), _region_from_file(start).alias("region"))
+    return rows if names is None else rows.where(F.col("region").isin(names))
 
 
 def read_accident_files(spark: SparkSession, base_dir: str, regions: Iterable[str] | None = None,
                         options: dict | None = None) -> DataFrame:
     """All 34 accident columns plus ``region`` from the accident files, all or those of the named regions."""
-    return _regional_csv(spark, base_dir, ACCIDENT_FILE_PREFIX, ACCIDENT_FILE_SCHEMA, regions, options)
+    return _regional_csv(spark, base_dir, ACCIDENT_FILE_START, ACCIDENT_FILE_SCHEMA, regions, options)
 
 
 def read_geo_files(spark: SparkSession, base_dir: str, regions: Iterable[str] | None = None,
@@ -57,6 +66,11 @@ def read_geo_files(spark: SparkSession, base_dir: str, regions: Iterable[str] |
     return _regional_csv(spark, base_dir, GEO_FILE_PREFIX, GEO_FILE_SCHEMA, regions, options)
 
 
+def read_log_lines(spark: SparkSession, base_dir: str, pattern: str = "weather*") -> DataFrame:
+    """The lines of every log file matching ``pattern``, as all that building a warehouse needs."""
+    return spark.read.text(f"{base_dir.rstrip('/')}/{pattern}").select(F.col("value").alias("line"))
+
+
 def read_log_files(spark: SparkSession, base_dir: str, pattern: str = "weather*") -> DataFrame:
     """Every log file matching ``pattern`` as ``file_name``, ``line_no`` and ``line``.
 
@@ -99,13 +113,21 @@ def write_geo_files(df: DataFrame, base_dir: str) -> list[str]:
 
 def _write_regional(df: DataFrame, base_dir: str, prefix: str, columns: list[str]) -> list[str]:
     written = []
-    for region in REGIONS:
+    for region in sorted(r["region"] for r in df.select("region").distinct().collect()):  # one file each
         path = f"{base_dir.rstrip('/')}/{prefix}{region}.csv"
         (df.where(F.col("region") == region).select(*columns)
-         .write.mode("errorifexists").options(header="true", quote='"', escape='"')
-         # Spaces are data (street names keep trailing spaces), so the writer keeps them.
-         .options(ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+         .write.mode("errorifexists").options(**CSV_OPTIONS)
          .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
          .csv(path))
         written.append(path)
     return written
+
+
+def write_log_files(lines: DataFrame, base_dir: str) -> list[str]:
+    """Write log lines (file_name, line_no, line), each file's in order, as one folder per ``file_name``."""
+    written = []
+    for name in sorted(r["file_name"] for r in lines.select("file_name").distinct().collect()):
+        path = f"{base_dir.rstrip('/')}/{name if name.startswith('weather') else 'weather-' + name}"
+        lines.where(F.col("file_name") == name).orderBy("line_no").select("line").write.mode("errorifexists").text(path)
+        written.append(path)
+    return written

@@ -2,9 +2,11 @@
 
 A warehouse is a catalog database holding the seven tables of
 ``crashcube.schemas.WAREHOUSE_SCHEMAS`` stored as Parquet.  Loads only append,
-so a rerun of one load duplicates its rows; a full rebuild resets first.  The
-tables are external, each in its own folder, so a reset swaps in empty tables
-without deleting any files.
+so a rerun of one load duplicates its rows; a full rebuild drops the warehouse with
+everything in it first.  Databases created here carry a mark, and only those are
+ever dropped.  Files are deleted only with a warehouse that the same session
+created; tables of an earlier session are external, so dropping them leaves their
+files in place.
 
 A Parquet table declared ``NOT NULL`` still accepts nulls, so ``append`` checks
 the REQUIRED columns itself: the check is a ``raise_error`` fused into the write
@@ -22,6 +24,11 @@ from pyspark.sql import functions as F
 from crashcube.schemas import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES, ddl, required_columns
 
 TABLE_FORMAT = "parquet"
+#: Database property that marks a warehouse of this library.
+OWNED = "crashcube.warehouse"
+
+# (application id, database) of the warehouses that this process has created.
+_created: set[tuple[str, str]] = set()
 
 
 def qualified(db: str, table: str) -> str:
@@ -29,8 +36,39 @@ def qualified(db: str, table: str) -> str:
 
 
 def create_database(spark: SparkSession, db: str, location: str | None = None) -> None:
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`{where}")
+    """Create a warehouse database unless there is one of that name."""
+    if not spark.catalog.databaseExists(db):
+        where = f" LOCATION '{location}'" if location else ""
+        spark.sql(f"CREATE DATABASE `{db}`{where} WITH DBPROPERTIES ('{OWNED}' = 'true')")
+        _created.add((spark.sparkContext.applicationId, db))
+
+
+def is_owned(spark: SparkSession, db: str) -> bool:
+    """Whether a database was created by this library."""
+    facts = {r[0]: r[1] for r in spark.sql(f"DESCRIBE DATABASE EXTENDED `{db}`").collect()}
+    return f"({OWNED},true)" in (facts.get("Properties") or "")
+
+
+def drop_warehouse(spark: SparkSession, db: str) -> None:
+    """Drop a warehouse with everything in it; one that is not this library's, and not empty, is refused.
+
+    A warehouse that this session created goes with its files.  Of an older one all tables and views leave the
+    catalog and their files stay; should it hold a managed table, whose files would go too, it is refused.
+    """
+    if not spark.catalog.databaseExists(db):
+        return
+    if (mine := (spark.sparkContext.applicationId, db)) in _created:
+        spark.sql(f"DROP DATABASE `{db}` CASCADE")
+        _created.discard(mine)
+        return
+    held = [t for t in spark.catalog.listTables(db) if not t.isTemporary]
+    if held and not is_owned(spark, db):
+        raise ValueError(f"{db} is not a warehouse of this library; choose another name")
+    if managed := [t.name for t in held if t.tableType == "MANAGED"]:
+        raise ValueError(f"{db} holds tables that are not part of a warehouse: {', '.join(sorted(managed))}")
+    for t in held:
+        spark.sql(f"DROP {'VIEW' if t.tableType == 'VIEW' else 'TABLE'} {qualified(db, t.name)}")
+    spark.sql(f"ALTER DATABASE `{db}` SET DBPROPERTIES ('{OWNED}' = 'true')")
 
 
 def database_location(spark: SparkSession, db: str) -> str:
@@ -51,20 +89,10 @@ def create_tables(spark: SparkSession, db: str, tables=WAREHOUSE_TABLES) -> None
         spark.sql(f"CREATE TABLE {qualified(db, table)} ({ddl(table)}) USING {TABLE_FORMAT} LOCATION '{folder}'")
 
 
-def drop_tables(spark: SparkSession, db: str, tables=WAREHOUSE_TABLES) -> None:
-    """Drop the warehouse tables from the catalog, whether or not they exist; other tables stay."""
-    for table in tables:
-        spark.sql(f"DROP TABLE IF EXISTS {qualified(db, table)}")
-
-
 def reset_warehouse(spark: SparkSession, db: str, location: str | None = None) -> None:
-    """Empty the warehouse for a full reload: the seven tables start again in new, empty folders.
-
-    The folders of the dropped tables are left in place (they are external),
-    for the operator to remove or keep as the previous load.
-    """
+    """Drop the warehouse with everything in it and create it anew, with seven empty tables."""
+    drop_warehouse(spark, db)
     create_database(spark, db, location)
-    drop_tables(spark, db)
     create_tables(spark, db)
 
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import types as T
 
 from crashcube.catalog import JOBS
 from crashcube.plans import loads, staging, steps
 from crashcube.plans.model import Warehouse
-from crashcube.schemas import ACCIDENT_FILE_SCHEMA
+from crashcube.schemas import ACCIDENT_FILE_SCHEMA, GEO_FILE_SCHEMA, WAREHOUSE_TABLES
+from crashcube.session import unique_name
 from crashcube.sources import files, tables
 from crashcube.sources import warehouse as io
 
@@ -119,11 +122,64 @@ def test_null_counts_catch_nulls(spark):
     assert counts == {"SurroundingId": 1, "Crossing": 0, "Railway": 0, "Stop": 0}
 
 
-def test_reset_keeps_other_tables(spark, store):
+def test_a_warehouse_is_dropped_with_everything_in_it(spark, store):
     spark.range(3).write.saveAsTable(f"`{store.db}`.`notes`")
+    io.reset_warehouse(spark, store.db, store.location)
+    assert {t.name.lower() for t in spark.catalog.listTables(store.db) if not t.isTemporary} == {t.lower() for t in WAREHOUSE_TABLES}
+    assert io.read_table(spark, store.db, "Accident").count() == 0 and io.is_owned(spark, store.db)
+
+
+def test_an_older_warehouse_leaves_its_files(spark, store, monkeypatch):
+    wh = spark.createDataFrame([(1, True, False, True)], "SurroundingId long, Crossing boolean, Railway boolean, Stop boolean")
+    store.append(wh, "Surrounding")
+    io.save_new(wh, store.db, "Notes")
+    files_before = [f.removeprefix("file:") for t in ("Surrounding", "Notes") for f in store.read(t).inputFiles()]
+    monkeypatch.setattr(io, "_created", set())  # as in a later session
     io.reset_warehouse(spark, store.db)
-    assert spark.table(f"`{store.db}`.`notes`").count() == 3
-    assert io.read_table(spark, store.db, "Accident").count() == 0
+    assert {t.name.lower() for t in spark.catalog.listTables(store.db) if not t.isTemporary} == {t.lower() for t in WAREHOUSE_TABLES}
+    assert store.read("Surrounding").count() == 0 and files_before and all(map(os.path.exists, files_before))
+    spark.range(3).write.saveAsTable(f"`{store.db}`.`managed`")
+    with pytest.raises(ValueError, match="managed"):
+        io.reset_warehouse(spark, store.db)
+
+
+def test_other_databases_are_refused(spark):
+    db = unique_name("other")
+    spark.sql(f"CREATE DATABASE {db}")
+    io.reset_warehouse(spark, db)  # an empty one is taken over
+    other = unique_name("other")
+    spark.sql(f"CREATE DATABASE {other}")
+    spark.range(3).write.saveAsTable(f"{other}.notes")
+    with pytest.raises(ValueError, match="not a warehouse"):
+        io.reset_warehouse(spark, other)
+    assert spark.table(f"{other}.notes").count() == 3
+
+
+def test_every_value_survives_the_trip_through_files(spark, scratch_dir):
+    # Made-up texts that a careless CSV form would change.
+    texts = [None, "", " ", " both ends ", '"', '""', 'a"b', "a,b", "back\\slash\\", '\\"', "line\nbreak", "\r\n", "\r", "\n", "tab\t", "00123", "null", "\\N", "#x", "'", "é\u0301\u2028", ";|"]
+    names = [f.name for f in ACCIDENT_FILE_SCHEMA.fields if f.dataType.simpleString() == "string"]
+    rows = []
+    for k, text in enumerate(texts):
+        row = {f.name: None for f in ACCIDENT_FILE_SCHEMA.fields} | {n: texts[(k + i) % len(texts)] for i, n in enumerate(names)}
+        row |= {"id": f"A-{k}", "start_time": dt.datetime(2020, 2, 29, 23, 59, 59, k), "distance": 0.1 + k / 3, "stop": k % 2 == 0, "severity": k,
+                "region": ["North East", "Süd+West", "100%", "a_b.c", ""][k % 5]}
+        rows.append(tuple(row.values()))
+    accidents = spark.createDataFrame(rows, T.StructType([*ACCIDENT_FILE_SCHEMA.fields, T.StructField("region", T.StringType())]))
+    geography = spark.createDataFrame([(t, *[texts[(k + i) % len(texts)] for i in range(5)], "North East") for k, t in enumerate(texts)],
+                                      ", ".join(f"{n} string" for n in (*GEO_FILE_SCHEMA.fieldNames(), "region")))
+    files.write_accident_files(accidents, scratch_dir)
+    files.write_geo_files(geography, scratch_dir)
+    assert sorted(map(str, files.read_accident_files(spark, scratch_dir).collect())) == sorted(map(str, accidents.collect()))
+    assert sorted(map(str, files.read_geo_files(spark, scratch_dir).collect())) == sorted(map(str, geography.collect()))
+
+
+def test_any_main_file_is_read(spark, scratch_dir):
+    header, row = ",".join(["h"] * 34), ",".join(["A-1"] + [""] * 33)
+    for name in ("mainNorth.csv", "mainDataWest.csv", "other.csv"):
+        with open(os.path.join(scratch_dir, name), "w") as f:
+            f.write(f"{header}\n{row}\n")
+    assert sorted(r["region"] for r in files.read_accident_files(spark, scratch_dir).collect()) == ["North", "West"]
 
 
 def test_raw_files_build_the_same_warehouse(spark, sf001, scratch_dir):
@@ -142,7 +198,7 @@ def test_raw_files_build_the_same_warehouse(spark, sf001, scratch_dir):
             f.write("\n".join(part["line"]) + "\n")
     from_files = Warehouse.from_files(spark, scratch_dir)
     from_tables = Warehouse.from_tables(spark, sf001)
-    got = spark_rows(from_files.log)
+    got = spark_rows(files.read_log_files(spark, scratch_dir))
     want = spark_rows(tables.weather_log(spark, sf001))
     assert not diff(got, want), diff(got, want)
     cells = [*FACT_KEYS, "Distance"]
