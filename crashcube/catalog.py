@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from crashcube.plans import audits, loads, reports, steps
+from crashcube.plans import audits, exposure, loads, reports, rollup, steps
 
 JOBS = {
     # Loads and the rebuild.
@@ -55,6 +55,12 @@ JOBS = {
     "top_streets_by_accidents": reports.top_streets_by_accidents,
     "accident_day_sketches": reports.accident_day_sketches,
     "condition_member_usage": reports.condition_member_usage,
+    "accidents_by_region_and_severity": reports.accidents_by_region_and_severity,
+    "stored_warehouse_rollup": rollup.stored_warehouse_rollup,
+    # Accidents and the weather that prevailed.
+    "accident_rate_by_condition": exposure.accident_rate_by_condition,
+    "stale_observation_matches": exposure.stale_observation_matches,
+    "condition_by_hour": exposure.condition_by_hour,
     # Audits.
     "accidents_without_weather": audits.accidents_without_weather,
     "fact_exclusions": audits.fact_exclusions,

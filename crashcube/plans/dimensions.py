@@ -47,8 +47,8 @@ def regional_matches(accidents: DataFrame, geography: DataFrame) -> DataFrame:
         "id", "region", "zipcode", "street", "airport_code", "city", "county", "state", "country")
 
 
-def location_members(accidents: DataFrame, geography: DataFrame) -> DataFrame:
-    """Distinct place tuples (nulls equal) without keys.
+def region_places(accidents: DataFrame, geography: DataFrame) -> DataFrame:
+    """Distinct place tuples (nulls equal) with each region that yields them.
 
     Accident places are made distinct before the join, so the join sees one row
     per (region, zipcode, street, airport) instead of one per accident.
@@ -59,12 +59,17 @@ def location_members(accidents: DataFrame, geography: DataFrame) -> DataFrame:
         "region", "zipcode", "city", "county", "state", "country").distinct()
     paired = places.join(geo, ["region", "zipcode"], "inner")
     return paired.select(
-        F.col("zipcode").alias("Zipcode"), F.col("airport_code").alias("AirportCode"),
+        "region", F.col("zipcode").alias("Zipcode"), F.col("airport_code").alias("AirportCode"),
         F.col("city").alias("City"), F.col("county").alias("County"), F.col("state").alias("State"),
         F.col("country").alias("Country"), F.col("street").alias("Street"),
     ).distinct()
 
 
+def location_members(accidents: DataFrame, geography: DataFrame) -> DataFrame:
+    """Distinct place tuples (nulls equal) without keys."""
+    return region_places(accidents, geography).select(*LOCATION_ATTRIBUTES).distinct()
+
+
 def with_location_key(members: DataFrame) -> DataFrame:
     return members.select(natural_key(*LOCATION_ATTRIBUTES).alias("LocationId"), *LOCATION_ATTRIBUTES)
 

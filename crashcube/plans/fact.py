@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashcube.functions.calendar import span_days
 from crashcube.operators.bands import band_join
 from crashcube.operators.days import expand_days
 from crashcube.operators.members import lookup
@@ -49,6 +50,15 @@ def exact_sum(col: str):
     return F.coalesce(exact + rest, exact, rest)
 
 
+def exact_weighted_sum(col: str, times):
+    """The sum of a column, each row counted `times` times (a column of whole numbers)."""
+    value = F.col(col).cast("double")
+    fits = F.abs(value) < DISTANCE_SUM_LIMIT
+    exact = F.sum(F.when(fits, value.cast("decimal(28,10)") * times.cast("decimal(9,0)"))).cast("double")
+    rest = F.sum(F.when(~fits & (times > 0), value * times))
+    return F.coalesce(exact + rest, exact, rest)
+
+
 def weather_bands(weather: DataFrame, temperature: DataFrame, visibility: DataFrame) -> DataFrame:
     """Accident rows with matched weather plus TemperatureId and VisibilityId; condition filled."""
     banded = band_join(weather, temperature, "temperature", "TemperatureId", "MinimumTemperature",
@@ -88,13 +98,13 @@ def keyed_from_weather(weather: DataFrame, dims: dict[str, DataFrame], stored_di
     return lookup(keyed, dims["WeatherCondition"], ["condition"], ["Description"], ["WeatherConditionId"])
 
 
-def fact_rows(accidents: DataFrame, observations: DataFrame, dims: dict[str, DataFrame],
-              stored_dims: bool = False) -> DataFrame:
-    """Accident rows (repeats included) that reach at least one fact cell."""
+def counted_rows(accidents: DataFrame, observations: DataFrame, dims: dict[str, DataFrame],
+                 stored_dims: bool = False) -> DataFrame:
+    """Accident rows (repeats included) that reach at least one fact cell, with how many `places` and `days` each has."""
     keyed = keyed_rows(accidents, observations, dims, stored_dims)
-    places = dims["Location"].select("Zipcode", "Street")
-    return keyed.join(places, (keyed["zipcode"] == places["Zipcode"]) & (keyed["street"] == places["Street"]),
-                      "left_semi")
+    places = dims["Location"].groupBy("Zipcode", "Street").agg(F.count("*").alias("places"))
+    return lookup(keyed, places, ["zipcode", "street"], ["Zipcode", "Street"], ["places"]).withColumn(
+        "days", span_days(F.to_date("start_time"), F.to_date("end_time")))
 
 
 def fact_contributions(accidents: DataFrame, observations: DataFrame, dims: dict[str, DataFrame],

@@ -396,7 +396,54 @@ UNION ALL SELECT 'Visibility', 6
 UNION ALL SELECT 'WeatherCondition', count(*) FROM conditions"""
 
 # Reference SQL by query name.
+CONDITION_RATES_SQL = _MATCH + """,
+near AS (
+    SELECT *, lag(observed_at) OVER w AS before, lead(observed_at) OVER w AS after,
+           min(observed_at) OVER (PARTITION BY airport_code) AS first_at, max(observed_at) OVER (PARTITION BY airport_code) AS last_at
+    FROM instants WINDOW w AS (PARTITION BY airport_code ORDER BY observed_at)
+),
+hours AS (
+    SELECT condition, sum(epoch(coalesce(after, observed_at)) - epoch(coalesce(before, observed_at))) / 7200 AS hours FROM near GROUP BY condition
+),
+counted AS (
+    SELECT n.condition, count(DISTINCT a.id) AS accidents
+    FROM accidents a JOIN nearest n ON a.rid = n.rid JOIN (SELECT DISTINCT airport_code, first_at, last_at FROM near) s ON a.airport_code = s.airport_code
+    WHERE date_trunc('second', a.start_time) BETWEEN s.first_at AND s.last_at GROUP BY n.condition
+)
+SELECT h.condition, coalesce(c.accidents, 0) AS accidents, h.hours,
+       CASE WHEN h.hours > 0 THEN 1000 * coalesce(c.accidents, 0) / h.hours END AS rate
+FROM hours h LEFT JOIN counted c ON h.condition = c.condition"""
+
+STALE_MATCHES_SQL = _MATCH + """,
+gaps AS (
+    SELECT a.*, abs(CAST(floor(epoch(a.start_time)) AS BIGINT) - CAST(epoch(n.observed_at) AS BIGINT)) AS gap
+    FROM accidents a JOIN nearest n ON a.rid = n.rid
+)
+SELECT airport_code, year(start_time) AS year, month(start_time) AS month, count(DISTINCT id) FILTER (WHERE gap > 86400) AS stale,
+       count(DISTINCT id) AS matched, max(gap) AS max_gap_seconds
+FROM gaps GROUP BY ALL"""
+
+CONDITIONS_BY_HOUR_SQL = _MATCH + """
+SELECT coalesce(n.condition, 'Unknown') AS condition, hour(a.start_time) AS hour, count(DISTINCT a.id) AS accidents
+FROM accidents a LEFT JOIN nearest n ON a.rid = n.rid GROUP BY ALL"""
+
+REGIONS_AND_SEVERITIES_SQL = _FACT + """,
+regions AS (
+    SELECT DISTINCT g.region, g.zipcode AS Zipcode, a.airport_code AS AirportCode, g.city AS City, g.county AS County,
+           g.state AS State, g.country AS Country, a.street AS Street
+    FROM accident_reports a JOIN zip_places g ON a.region = g.region AND a.zipcode = g.zipcode
+)
+SELECT r.region, c.Severity AS severity, count(DISTINCT c.id) AS accidents, """ + EXACT_SUM.format(c="c.distance") + """ AS distance
+FROM contributions c JOIN regions r ON c.Zipcode = r.Zipcode AND c.Street = r.Street AND c.AirportCode IS NOT DISTINCT FROM r.AirportCode
+ AND c.City IS NOT DISTINCT FROM r.City AND c.County IS NOT DISTINCT FROM r.County AND c.State IS NOT DISTINCT FROM r.State
+ AND c.Country IS NOT DISTINCT FROM r.Country
+GROUP BY ALL"""
+
 REFERENCE_SQL = {
+    "accident_rate_by_condition": CONDITION_RATES_SQL,
+    "stale_observation_matches": STALE_MATCHES_SQL,
+    "condition_by_hour": CONDITIONS_BY_HOUR_SQL,
+    "accidents_by_region_and_severity": REGIONS_AND_SEVERITIES_SQL,
     "parse_weather_log": PARSED_OBSERVATIONS_SQL,
     "weather_condition_lines": CONDITION_LINES_SQL,
     "weather_line_quarantine": QUARANTINED_LINES_SQL,

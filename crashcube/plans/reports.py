@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from crashcube.operators.days import expand_days
+from crashcube.operators.members import lookup
 from crashcube.operators.sketches import estimate, merge_sketches
-from crashcube.plans.fact import exact_sum, fact_rows
+from crashcube.plans.dimensions import region_places
+from crashcube.plans.fact import counted_rows, exact_weighted_sum
 from crashcube.plans.measures import exact_measure, measure
 from crashcube.plans.model import Warehouse
 
@@ -30,6 +33,11 @@ def _exact(spark: SparkSession, base_dir: str, by) -> DataFrame:
     return exact_measure(wh.contributions, wh.dims, by)
 
 
+def _counted(spark: SparkSession, base_dir: str) -> DataFrame:
+    wh = Warehouse.from_tables(spark, base_dir)
+    return counted_rows(wh.accidents, wh.observations, wh.dims)
+
+
 TEMPERATURE_BAND = [("temperature_id", "Accident.TemperatureId"), ("description", "Temperature.Description")]
 VISIBILITY_BAND = [("visibility_id", "Accident.VisibilityId"), ("description", "Visibility.Description")]
 DAY = [("time_id", "Accident.TimeId")]
@@ -92,7 +100,9 @@ def accidents_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def accidents_exact_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _exact(spark, base_dir, DAY)
+    daily = expand_days(_counted(spark, base_dir).select("id", "distance", "places", "start_time", "end_time"), "start_time", "end_time", out="time_id")
+    return daily.groupBy("time_id").agg(F.count_distinct("id").cast("bigint").alias("accidents"),
+                                        exact_weighted_sum("distance", F.col("places")).alias("distance"))
 
 
 def accidents_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,11 +148,25 @@ def total_accidents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def total_accidents_exact(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row: exact distinct accidents, total distance-days, and report rows reaching the fact."""
+    rows = _counted(spark, base_dir)
+    return rows.agg(F.count_distinct("id").cast("bigint").alias("accidents"),
+                    exact_weighted_sum("distance", F.col("places") * F.col("days")).alias("distance"),
+                    F.count("*").cast("bigint").alias("reports"))
+
+
+def accidents_by_region_and_severity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact distinct accidents and distance-days per geography region and severity.
+
+    A place belongs to every region whose geography and accidents both yield it, usually one. An accident counts
+    in the regions of its places, whatever file its report came in.
+    """
     wh = Warehouse.from_tables(spark, base_dir)
-    totals = wh.contributions.agg(F.count_distinct("id").cast("bigint").alias("accidents"),
-                                  exact_sum("distance").alias("distance"))
-    reports = fact_rows(wh.accidents, wh.observations, wh.dims).agg(F.count("*").cast("bigint").alias("reports"))
-    return totals.crossJoin(reports)
+    regions = region_places(wh.accidents, wh.geography).groupBy("region", "Zipcode", "Street").agg(F.count("*").alias("region_places"))
+    rows = counted_rows(wh.accidents, wh.observations, wh.dims)
+    placed = lookup(rows, regions.withColumnRenamed("region", "place_region"), ["zipcode", "street"], ["Zipcode", "Street"], ["place_region", "region_places"])
+    return placed.groupBy(F.col("place_region").alias("region"), "severity").agg(
+        F.count_distinct("id").cast("bigint").alias("accidents"),
+        exact_weighted_sum("distance", F.col("region_places") * F.col("days")).alias("distance"))
 
 
 def top_streets_by_accidents(spark: SparkSession, base_dir: str, top: int = 20) -> DataFrame:

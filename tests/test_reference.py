@@ -29,7 +29,9 @@ def test_matches_reference(spark, sf001, duck_sf001, name):
 # The dirty copy: nulls, repeated rows and repeated keys everywhere.
 @pytest.mark.parametrize("name", ["nearest_weather_per_accident", "fact_exclusions", "accidents_exact_by_day",
                                   "total_accidents_exact", "weather_previous_next", "ordered_weather_series",
-                                  "rebuild_warehouse", "repeated_report_ids", "location_fanout"])
+                                  "rebuild_warehouse", "repeated_report_ids", "location_fanout",
+                                  "accident_rate_by_condition", "stale_observation_matches", "condition_by_hour",
+                                  "accidents_by_region_and_severity"])
 def test_matches_reference_on_dirty_tables(spark, odd, duck_odd, name):
     got = spark_rows(JOBS[name](spark, odd))
     want = duck_rows(duck_odd, REFERENCE_SQL[name])
