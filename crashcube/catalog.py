@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from crashcube.plans import audits, exposure, loads, reports, rollup, steps
+from crashcube.plans import audits, exposure, hotspots, loads, places, reports, rollup, severity, steps
 
 JOBS = {
     # Loads and the rebuild.
@@ -57,6 +57,9 @@ JOBS = {
     "condition_member_usage": reports.condition_member_usage,
     "accidents_by_region_and_severity": reports.accidents_by_region_and_severity,
     "stored_warehouse_rollup": rollup.stored_warehouse_rollup,
+    "accident_hotspots": hotspots.accident_hotspots,
+    "merge_location_variants": places.merge_location_variants,
+    "predict_accident_severity": severity.predict_accident_severity,
     # Accidents and the weather that prevailed.
     "accident_rate_by_condition": exposure.accident_rate_by_condition,
     "stale_observation_matches": exposure.stale_observation_matches,
