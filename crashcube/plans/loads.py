@@ -147,6 +147,25 @@ def build_warehouse(spark: SparkSession, base_dir: str, db: str, location: str |
     return rebuild(Store(spark, db, location), wh)
 
 
+#: Each table's load by the name of its job.
+SINGLE_LOADS = {
+    "load_time_dimension": load_time, "load_location_dimension": load_location,
+    "load_surrounding_dimension": load_surrounding, "load_temperature_dimension": load_temperature,
+    "load_visibility_dimension": load_visibility, "load_weather_condition_dimension": load_weather_condition,
+    "load_accident_fact": load_fact,
+}
+
+
+def load_into(spark: SparkSession, job: str, base_dir: str, db: str, raw_files: bool = False) -> DataFrame:
+    """Run one load into warehouse ``db``, which is created if it does not exist; returns the row counts.
+
+    Loads append, and the fact needs the dimensions loaded before it.
+    """
+    store = Store(spark, db).create()
+    SINGLE_LOADS[job](store, (Warehouse.from_files if raw_files else Warehouse.from_tables)(spark, base_dir))
+    return store.row_counts()
+
+
 # Queries over the inputs in ``base_dir``; each writes a warehouse owned by the run.
 
 def _loaded(spark: SparkSession, base_dir: str, *loads) -> tuple[Store, Warehouse]:

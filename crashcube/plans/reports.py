@@ -74,6 +74,11 @@ GROUPINGS = {
 }
 
 
+def stored_report(fact: DataFrame, dims: dict[str, DataFrame], name: str) -> DataFrame:
+    """A report by its name from the tables of a stored warehouse."""
+    return measure(fact, dims, GROUPINGS[name])
+
+
 def accidents_by_temperature_band(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct accidents and distance-days per temperature band: the flagship question."""
     return _measure(spark, base_dir, TEMPERATURE_BAND)

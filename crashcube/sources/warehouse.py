@@ -36,8 +36,11 @@ def qualified(db: str, table: str) -> str:
 
 
 def create_database(spark: SparkSession, db: str, location: str | None = None) -> None:
-    """Create a warehouse database unless there is one of that name."""
-    if not spark.catalog.databaseExists(db):
+    """Create a warehouse database unless there is one of that name; another one with tables in it is refused."""
+    if spark.catalog.databaseExists(db):
+        if not is_owned(spark, db) and any(not t.isTemporary for t in spark.catalog.listTables(db)):
+            raise ValueError(f"{db} is not a warehouse of this library; choose another name")
+    else:
         where = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE `{db}`{where} WITH DBPROPERTIES ('{OWNED}' = 'true')")
         _created.add((spark.sparkContext.applicationId, db))
