@@ -128,16 +128,13 @@ class Remembered:
 
     def join(self, texts: list[list[str]]) -> list[bytes]:
         """For each text, given as its parts, the results of all parts in a row."""
-        young, old, new = self.young, self.old, []
-        for part in set().union(*texts) - young.keys():
-            if part in old:
-                young[part] = found = old[part]
-                self.size += 2 * len(part) + len(found) + self.ENTRY
-            else:
-                new.append(part)
-        for part, found in zip(new, self.work(new)):
-            young[part] = found
-            self.size += 2 * len(part) + len(found) + self.ENTRY
+        young, old = self.young, self.old
+        unseen = set().union(*texts).difference(young)
+        new = list(unseen.difference(old))
+        known = list(unseen.difference(new))
+        for parts, found in ((known, list(map(old.__getitem__, known))), (new, list(self.work(new)))):
+            young.update(zip(parts, found))
+            self.size += 2 * sum(map(len, parts)) + sum(map(len, found)) + self.ENTRY * len(parts)
         joined = [b"".join(map(young.__getitem__, parts)) for parts in texts]
         if self.size > self.limit:
             self.old, self.young, self.size = young, {}, 0
