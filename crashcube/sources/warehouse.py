@@ -92,6 +92,12 @@ def create_tables(spark: SparkSession, db: str, tables=WAREHOUSE_TABLES) -> None
         spark.sql(f"CREATE TABLE {qualified(db, table)} ({ddl(table)}) USING {TABLE_FORMAT} LOCATION '{folder}'")
 
 
+def renew_table(spark: SparkSession, db: str, table: str) -> None:
+    """Start a warehouse table anew, empty and in a new folder; the files of the old one stay."""
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(db, table)}")
+    create_tables(spark, db, [table])
+
+
 def reset_warehouse(spark: SparkSession, db: str, location: str | None = None) -> None:
     """Drop the warehouse with everything in it and create it anew, with seven empty tables."""
     drop_warehouse(spark, db)

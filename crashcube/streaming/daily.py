@@ -1,8 +1,8 @@
 """Distinct accidents active on each day, kept current from a stream of accident reports.
 
 Each micro-batch expands its rows to the days they touch and stores those
-(id, day) pairs.  Then only the days the batch touched are recounted from all
-stored pairs of those days and appended as a new version of those days, so a
+(id, day) pairs, partitioned by day.  Then only the days the batch touched are read
+and recounted from all their stored pairs, and appended as a new version of those days, so a
 late row updates old days and the counts stay exact: distinct ids per day and
 (row, day) pairs.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from crashcube.operators.days import expand_days
-from crashcube.streaming.common import append_batch, latest_per_key, read_batches
+from crashcube.streaming.common import append_batch, days_in, latest_per_key, on_days, read_batches
 
 PAIRS = T.StructType([T.StructField("id", T.StringType()), T.StructField("day", T.DateType())])
 DAILY = T.StructType([T.StructField("day", T.DateType()), T.StructField("accidents", T.LongType()),
@@ -29,9 +29,8 @@ def start_daily_active(accidents: DataFrame, state_dir: str, checkpoint_dir: str
 
     def update(batch: DataFrame, batch_id: int) -> None:
         pairs = expand_days(batch.select("id", "start_time", "end_time"), "start_time", "end_time")
-        written = append_batch(pairs.select("id", "day"), pairs_dir, batch_id)
-        touched = spark.read.schema(PAIRS).parquet(written).select("day").distinct()
-        stored = read_batches(spark, pairs_dir, PAIRS).join(touched, "day", "left_semi")
+        written = append_batch(pairs.select("id", "day"), pairs_dir, batch_id, by="day")
+        stored = on_days(read_batches(spark, pairs_dir, PAIRS), "day", days_in(spark.read.schema(PAIRS).parquet(written), "day"))
         counts = stored.groupBy("day").agg(F.count_distinct("id").cast("bigint").alias("accidents"),
                                            F.count("*").cast("bigint").alias("rows"))
         append_batch(counts, daily_dir, batch_id)
