@@ -20,6 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,20 +136,43 @@ class Items:
                     yield self.ids[items[part[0]]], share, len(tiles), max(t[2] for t in tiles)
 
 
-def leaked_items(documents: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, run_words: int = RUN_WORDS,
-                 block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """One row per (doc_id, item_id) where a document holds at least `coverage` of an item's words."""
+def _sent_items(documents: DataFrame, benchmark: DataFrame, run_words: int, block_chars: int) -> Iterator[Broadcast]:
+    """The items in blocks of bounded size, each sent to all tasks."""
     context = documents.sparkSession.sparkContext
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where(F.length("text") > 0)
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     count = int(size // block_chars) + 1
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = []
     for k in range(count):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == k).distinct().collect()
-        sent = context.broadcast(Items([r["item_id"] for r in rows], [r["text"] for r in rows], run_words))
-        found.append(texts.mapInArrow(_search(sent, coverage), SCHEMA))
-    return reduce(DataFrame.unionByName, found)
+        yield context.broadcast(Items([r["item_id"] for r in rows], [r["text"] for r in rows], run_words))
+
+
+def leaked_items(documents: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, run_words: int = RUN_WORDS,
+                 block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """One row per (doc_id, item_id) where a document holds at least `coverage` of an item's words."""
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return reduce(DataFrame.unionByName, [texts.mapInArrow(_search(sent, coverage), SCHEMA)
+                                          for sent in _sent_items(documents, benchmark, run_words, block_chars)])
+
+
+def without_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, run_words: int = RUN_WORDS,
+                  block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The documents, with all their columns, that hold no item; each is judged where it is read."""
+    for sent in _sent_items(documents, benchmark, run_words, block_chars):
+        documents = documents.where(~_leaking(sent, coverage)(F.col("text")))
+    return documents
+
+
+def _leaking(sent: Broadcast, coverage: float):
+    @F.pandas_udf("boolean")
+    def leaking(texts):
+        found = []
+        for _, some in blocks(texts.where(texts.notna(), None).tolist()):
+            words = words_of(some)
+            found += [next(sent.value.leaks(document, coverage), None) is not None for document in np.split(words.hashes, words.offsets[1:-1])]
+        return texts.notna() & found
+
+    return leaking
 
 
 def _search(sent, coverage: float):
