@@ -34,8 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_leaked_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaked = string_tiling.leaked_items(docs, queries.table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    return string_tiling.without_leaks(docs, queries.table(spark, folder, "benchmark"))
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
