@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from crashcube.plans import audits, exposure, hotspots, loads, places, reports, rollup, severity, steps
+from crashcube.plans import (
+    audits, congestion, exposure, factors, hotspots, loads, places, reports, rollup, severity, steps,
+)
 
 JOBS = {
     # Loads and the rebuild.
@@ -64,6 +66,10 @@ JOBS = {
     "accident_rate_by_condition": exposure.accident_rate_by_condition,
     "stale_observation_matches": exposure.stale_observation_matches,
     "condition_by_hour": exposure.condition_by_hour,
+    "severity_factors": factors.severity_factors,
+    # Accidents that affect traffic at the same time.
+    "secondary_accidents": congestion.secondary_accidents,
+    "peak_simultaneous_accidents": congestion.peak_simultaneous_accidents,
     # Audits.
     "accidents_without_weather": audits.accidents_without_weather,
     "fact_exclusions": audits.fact_exclusions,

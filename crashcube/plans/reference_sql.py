@@ -439,6 +439,43 @@ FROM contributions c JOIN regions r ON c.Zipcode = r.Zipcode AND c.Street = r.St
  AND c.Country IS NOT DISTINCT FROM r.Country
 GROUP BY ALL"""
 
+SECONDARY_ACCIDENTS_SQL = """
+WITH places AS MATERIALIZED (
+    SELECT row_number() OVER () AS rid, id, timezone('UTC', start_time) AS s, timezone('UTC', end_time) AS e,
+           radians(start_lat) AS lat, radians(start_lng) AS lng
+    FROM accident_reports
+    WHERE start_time IS NOT NULL AND abs(start_lat) <= 90 AND abs(start_lng) <= 180
+), pairs AS (
+    SELECT q.rid, q.id, q.s, p.id AS earlier_id, p.s AS earlier_start,
+           2 * 6371 * asin(least(1, sqrt(pow(sin((p.lat - q.lat) / 2), 2)
+                                         + cos(p.lat) * cos(q.lat) * pow(sin((p.lng - q.lng) / 2), 2)))) AS km
+    FROM places q JOIN places p ON p.s < q.s AND p.e >= q.s AND p.id <> q.id
+)
+SELECT id, s AS start_time, earlier_id, earlier_start, km AS distance_km
+FROM (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY earlier_start DESC, earlier_id, km) AS pick
+      FROM pairs WHERE km <= 3)
+WHERE pick = 1"""
+
+COUNTY_PEAKS_SQL = """
+WITH active AS MATERIALIZED (
+    SELECT DISTINCT g.state, g.county, a.id, timezone('UTC', a.start_time) AS s, timezone('UTC', a.end_time) AS e
+    FROM accident_reports a JOIN zip_places g ON a.region = g.region AND a.zipcode = g.zipcode
+    WHERE a.start_time <= a.end_time
+), counts AS (
+    SELECT i.state, i.county, i.s, count(DISTINCT r.id) AS n
+    FROM (SELECT DISTINCT state, county, s FROM active) i
+    JOIN active r ON r.state IS NOT DISTINCT FROM i.state AND r.county IS NOT DISTINCT FROM i.county
+                 AND i.s BETWEEN r.s AND r.e
+    GROUP BY ALL
+), peaks AS (
+    SELECT state, county, n, s, row_number() OVER (PARTITION BY state, county ORDER BY n DESC, s) AS pick FROM counts
+)
+SELECT p.state, p.county, p.n AS peak, p.s AS peak_time, t.accidents
+FROM peaks p JOIN (SELECT state, county, count(DISTINCT id) AS accidents FROM active GROUP BY ALL) t
+  ON t.state IS NOT DISTINCT FROM p.state AND t.county IS NOT DISTINCT FROM p.county
+WHERE pick = 1"""
+
+
 REFERENCE_SQL = {
     "accident_rate_by_condition": CONDITION_RATES_SQL,
     "stale_observation_matches": STALE_MATCHES_SQL,
@@ -483,4 +520,6 @@ REFERENCE_SQL = {
     "top_streets_by_accidents": TOP_STREETS_SQL,
     "condition_member_usage": CONDITION_MEMBER_USAGE_SQL,
     "rebuild_warehouse": WAREHOUSE_ROW_COUNTS_SQL,
+    "secondary_accidents": SECONDARY_ACCIDENTS_SQL,
+    "peak_simultaneous_accidents": COUNTY_PEAKS_SQL,
 }
