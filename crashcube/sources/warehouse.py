@@ -130,6 +130,17 @@ def append(df: DataFrame, db: str, table: str) -> None:
     checked.write.mode("append").insertInto(qualified(db, table))
 
 
+def replace(df: DataFrame, db: str, table: str) -> None:
+    """Give a warehouse table new rows, which may derive from its old ones; the old files stay.
+
+    The rows are written to a new folder first, then the table is pointed at it in one step.
+    """
+    spark = df.sparkSession
+    folder = f"{database_location(spark, db)}/{table}-{uuid.uuid4().hex[:12]}"
+    with_required_check(conform(df, table), table).write.format(TABLE_FORMAT).save(folder)
+    spark.sql(f"ALTER TABLE {qualified(db, table)} SET LOCATION '{folder}'")
+
+
 def save_new(df: DataFrame, db: str, table: str) -> None:
     """Write rows to a new table beside the warehouse tables, external and in a new folder like those."""
     folder = f"{database_location(df.sparkSession, db)}/{table}-{uuid.uuid4().hex[:12]}"
