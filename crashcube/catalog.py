@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from crashcube.plans import (
-    audits, congestion, exposure, factors, hotspots, loads, places, reports, rollup, severity, steps,
+    audits, congestion, exposure, factors, hotspots, loads, places, recovery, reports, rollup, severity, steps,
 )
 
 JOBS = {
@@ -66,6 +66,7 @@ JOBS = {
     "accident_rate_by_condition": exposure.accident_rate_by_condition,
     "stale_observation_matches": exposure.stale_observation_matches,
     "condition_by_hour": exposure.condition_by_hour,
+    "recover_unlocated_accidents": recovery.recover_unlocated_accidents,
     "severity_factors": factors.severity_factors,
     # Accidents that affect traffic at the same time.
     "secondary_accidents": congestion.secondary_accidents,
