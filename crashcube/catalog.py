@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from crashcube.plans import (
-    audits, congestion, exposure, factors, hotspots, loads, places, recovery, reports, rollup, severity, steps,
+    audits, congestion, exposure, factors, forecast, hotspots, loads, places, recovery, reports, rollup, severity,
+    steps,
 )
 
 JOBS = {
@@ -67,6 +68,7 @@ JOBS = {
     "stale_observation_matches": exposure.stale_observation_matches,
     "condition_by_hour": exposure.condition_by_hour,
     "recover_unlocated_accidents": recovery.recover_unlocated_accidents,
+    "forecast_hourly_accidents": forecast.forecast_hourly_accidents,
     "severity_factors": factors.severity_factors,
     # Accidents that affect traffic at the same time.
     "secondary_accidents": congestion.secondary_accidents,
