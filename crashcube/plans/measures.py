@@ -4,7 +4,8 @@
 and estimates once, so an accident spanning several days or falling under
 several locations counts once per group; ``total_distance`` sums Distance,
 which repeats the full distance on each day and location (distance-days).
-``measure`` returns both.  ``exact_measure`` reads the per-day contributions
+``measure`` returns both, and so does ``street_measure`` from the cells of streets,
+which it never spreads over the Locations there.  ``exact_measure`` reads the per-day contributions
 instead of the sketches and counts distinct ids exactly.
 
 Attributes are written ``"Table.Column"``; the fact's own columns use
@@ -20,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashcube.operators.members import lookup
-from crashcube.operators.sketches import merged_estimate
-from crashcube.plans.fact import exact_sum
+from crashcube.operators.sketches import merge_sketches, merged_estimate
+from crashcube.plans.fact import STREET, exact_sum, exact_weighted_sum
 
 DIMENSION_KEYS = {
     "Time": "TimeId", "Location": "LocationId", "Surrounding": "SurroundingId",
@@ -66,6 +67,23 @@ def measure(fact: DataFrame, dims: dict[str, DataFrame], by: Sequence[tuple[str,
                        exact_sum("Distance").alias("distance"))
 
 
+def street_measure(cells: DataFrame, dims: dict[str, DataFrame], by: Sequence[tuple[str, str]]) -> DataFrame:
+    """What ``measure`` gives for the fact of these ``street_cells``.
+
+    Cells are merged for each street first.  Its Locations then count by how many share the wanted attributes:
+    that often a distance is repeated, while accidents count once.
+    """
+    places = [(alias, attribute.split(".", 1)[1]) for alias, attribute in by if attribute.startswith("Location.")]
+    others = [(alias, attribute) for alias, attribute in by if not attribute.startswith("Location.")]
+    streets = star(cells, dims, others).groupBy(*STREET, *[_inner(alias) for alias, _ in others]).agg(
+        merge_sketches("NumberOfAccidents").alias("__sketch"), exact_sum("Distance").alias("__distance"))
+    shared = dims["Location"].groupBy("Zipcode", "Street", *[F.col(column).alias(_inner(alias)) for alias, column in places]).agg(
+        F.count("*").alias("__places"))
+    placed = lookup(streets, shared, STREET, ["Zipcode", "Street"], [*[_inner(alias) for alias, _ in places], "__places"])
+    return _group(placed, by).agg(merged_estimate("__sketch").alias("accidents"),
+                                  exact_weighted_sum("__distance", F.col("__places")).alias("distance"))
+
+
 def count_accidents(fact: DataFrame, dims: dict[str, DataFrame], by: Sequence[tuple[str, str]]) -> DataFrame:
     return measure(fact, dims, by).drop("distance")
 

@@ -1,9 +1,10 @@
 """Questions over the warehouse: distinct accidents and distance-days by any attributes.
 
 Each report builds the warehouse from the raw inputs in ``base_dir`` and reads
-the fact through its dimensions.  Sketch-based counts (``accidents``) merge the
+the fact's cells through its dimensions.  Sketch-based counts (``accidents``) merge the
 cells' sketches per group and estimate once (within a few percent of exact);
-the ``exact`` reports count distinct ids from the per-day contributions.
+the ``exact`` reports count distinct ids over the report rows, each weighted by its
+places and days.  No report spreads rows over the Locations of a street.
 Distance is distance-days: the full distance repeats on each day and location
 an accident touches, and repeated report rows add it again.
 """
@@ -18,19 +19,14 @@ from crashcube.operators.days import expand_days
 from crashcube.operators.members import lookup
 from crashcube.operators.sketches import estimate, merge_sketches
 from crashcube.plans.dimensions import region_places
-from crashcube.plans.fact import counted_rows, exact_weighted_sum
-from crashcube.plans.measures import exact_measure, measure
+from crashcube.plans.fact import STREET, counted_rows, exact_weighted_sum
+from crashcube.plans.measures import measure, street_measure
 from crashcube.plans.model import Warehouse
 
 
 def _measure(spark: SparkSession, base_dir: str, by) -> DataFrame:
     wh = Warehouse.from_tables(spark, base_dir)
-    return measure(wh.fact, wh.dims, by)
-
-
-def _exact(spark: SparkSession, base_dir: str, by) -> DataFrame:
-    wh = Warehouse.from_tables(spark, base_dir)
-    return exact_measure(wh.contributions, wh.dims, by)
+    return street_measure(wh.cells, wh.dims, by)
 
 
 def _counted(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -38,6 +34,12 @@ def _counted(spark: SparkSession, base_dir: str) -> DataFrame:
     return counted_rows(wh.accidents, wh.observations, wh.dims)
 
 
+def _totals(rows: DataFrame, *by) -> DataFrame:
+    """Exact distinct accidents and distance-days of counted rows."""
+    return rows.groupBy(*by).agg(F.count_distinct("id").cast("bigint").alias("accidents"),
+                                 exact_weighted_sum("distance", F.col("places") * F.col("days")).alias("distance"))
+
+
 TEMPERATURE_BAND = [("temperature_id", "Accident.TemperatureId"), ("description", "Temperature.Description")]
 VISIBILITY_BAND = [("visibility_id", "Accident.VisibilityId"), ("description", "Visibility.Description")]
 DAY = [("time_id", "Accident.TimeId")]
@@ -52,7 +54,6 @@ CONDITION_AND_SEVERITY = CONDITION + SEVERITY
 TEMPERATURE_AND_VISIBILITY = [("temperature_id", "Accident.TemperatureId"), ("visibility_id", "Accident.VisibilityId")]
 STATE_AND_MONTH = STATE + MONTH
 CITY = [("city", "Location.City"), ("county", "Location.County"), ("state", "Location.State")]
-STREET = [("zipcode", "Location.Zipcode"), ("street", "Location.Street")]
 
 # The attributes each sketch-based report groups by.
 GROUPINGS = {
@@ -85,7 +86,10 @@ def accidents_by_temperature_band(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def accidents_exact_by_temperature_band(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _exact(spark, base_dir, TEMPERATURE_BAND)
+    wh = Warehouse.from_tables(spark, base_dir)
+    totals = _totals(counted_rows(wh.accidents, wh.observations, wh.dims), F.col("TemperatureId").alias("temperature_id"))
+    return lookup(totals, wh.temperature.withColumnRenamed("Description", "description"), ["temperature_id"], ["TemperatureId"],
+                  ["description"], broadcast=True).select("temperature_id", "description", "accidents", "distance")
 
 
 def accidents_by_visibility_band(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -181,8 +185,7 @@ def top_streets_by_accidents(spark: SparkSession, base_dir: str, top: int = 20)
     from a histogram of the per-pair counts (one row per distinct count value,
     a small table), so no single task ranks all pairs.
     """
-    wh = Warehouse.from_tables(spark, base_dir)
-    pairs = exact_measure(wh.contributions, wh.dims, STREET)
+    pairs = _totals(_counted(spark, base_dir), *STREET)
     histogram = pairs.groupBy("accidents").agg(F.count("*").alias("__pairs"))
     higher = Window.orderBy(F.col("accidents").desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = histogram.select("accidents", (F.coalesce(F.sum("__pairs").over(higher), F.lit(0)) + 1)
@@ -194,7 +197,8 @@ def top_streets_by_accidents(spark: SparkSession, base_dir: str, top: int = 20)
 def accident_day_sketches(spark: SparkSession, base_dir: str) -> DataFrame:
     """One mergeable sketch of accident ids per day, with its estimate."""
     wh = Warehouse.from_tables(spark, base_dir)
-    days = wh.fact.groupBy(F.col("TimeId").alias("time_id")).agg(merge_sketches("NumberOfAccidents").alias("sketch"))
+    streets = wh.location.select(F.col("Zipcode").alias("zipcode"), F.col("Street").alias("street"))
+    days = wh.cells.join(streets, [*STREET], "left_semi").groupBy(F.col("TimeId").alias("time_id")).agg(merge_sketches("NumberOfAccidents").alias("sketch"))
     return days.select("time_id", "sketch", estimate("sketch").alias("estimate"))
 
 
@@ -203,7 +207,8 @@ def condition_member_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = Warehouse.from_tables(spark, base_dir)
     obs = wh.observations.groupBy(F.col("condition").alias("Description")).agg(
         F.count("*").alias("observations"))
-    acc = wh.contributions.groupBy("WeatherConditionId").agg(F.count_distinct("id").alias("accidents"))
+    acc = counted_rows(wh.accidents, wh.observations, wh.dims).groupBy("WeatherConditionId").agg(
+        F.count_distinct("id").alias("accidents"))
     members = wh.weather_condition
     joined = members.join(obs, "Description", "left").join(acc, "WeatherConditionId", "left")
     return joined.select(F.col("Description").alias("description"),
