@@ -12,6 +12,7 @@ from test_golden import ACCIDENT_SCHEMA, d, golden
 
 REPORTS = [
     "accidents_by_airport",
+    "accidents_by_city",
 ]
 
 
