@@ -13,6 +13,7 @@ from test_golden import ACCIDENT_SCHEMA, d, golden
 REPORTS = [
     "accidents_by_airport",
     "accidents_by_city",
+    "accidents_by_condition_and_severity",
 ]
 
 
