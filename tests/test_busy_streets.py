@@ -14,6 +14,7 @@ REPORTS = [
     "accidents_by_airport",
     "accidents_by_city",
     "accidents_by_condition_and_severity",
+    "accidents_by_day",
 ]
 
 
