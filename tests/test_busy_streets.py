@@ -15,6 +15,7 @@ REPORTS = [
     "accidents_by_city",
     "accidents_by_condition_and_severity",
     "accidents_by_day",
+    "accidents_by_month",
 ]
 
 
