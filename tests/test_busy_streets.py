@@ -16,6 +16,7 @@ REPORTS = [
     "accidents_by_condition_and_severity",
     "accidents_by_day",
     "accidents_by_month",
+    "accidents_by_severity",
 ]
 
 
