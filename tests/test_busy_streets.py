@@ -17,6 +17,7 @@ REPORTS = [
     "accidents_by_day",
     "accidents_by_month",
     "accidents_by_severity",
+    "accidents_by_state",
 ]
 
 
