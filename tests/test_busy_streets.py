@@ -19,6 +19,7 @@ REPORTS = [
     "accidents_by_severity",
     "accidents_by_state",
     "accidents_by_state_and_month",
+    "accidents_by_surrounding",
 ]
 
 
