@@ -20,6 +20,7 @@ REPORTS = [
     "accidents_by_state",
     "accidents_by_state_and_month",
     "accidents_by_surrounding",
+    "accidents_by_temperature_and_visibility",
 ]
 
 
