@@ -23,6 +23,7 @@ REPORTS = [
     "accidents_by_temperature_and_visibility",
     "accidents_by_temperature_band",
     "accidents_by_visibility_band",
+    "accidents_by_weather_condition",
 ]
 
 
