@@ -25,6 +25,7 @@ REPORTS = [
     "accidents_by_visibility_band",
     "accidents_by_weather_condition",
     "accidents_by_weekday",
+    "total_accidents",
 ]
 
 
