@@ -53,3 +53,9 @@ def test_reports_equal_those_of_the_whole_fact(busy, monkeypatch, name):
     got = getattr(reports, name)(busy.spark, "")
     assert "LocationId" not in physical_plan(got)
     assert sorted(map(str, got.collect())) == sorted(map(str, measure(busy.fact, busy.dims, reports.GROUPINGS[name]).collect()))
+
+
+@pytest.mark.parametrize("name", ["accident_day_sketches", "top_streets_by_accidents"])
+def test_rows_are_not_spread_over_locations(busy, monkeypatch, name):
+    monkeypatch.setattr(Warehouse, "from_tables", lambda *_: busy)
+    assert "LocationId" not in physical_plan(getattr(reports, name)(busy.spark, ""))
