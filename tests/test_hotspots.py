@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from crashcube.operators import density
 from crashcube.operators.components import components
 from crashcube.operators.density import within
 from crashcube.plans.hotspots import hotspots
@@ -82,3 +83,8 @@ def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(200)] + [(1000, k) for k in range(1001, 1100)] + [(5000, 5000), (3000, 2999), (2999, 3000)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {k: 0 for k in range(201)} | {k: 1000 for k in range(1000, 1100)} | {3000: 2999, 2999: 2999}
+
+
+def test_scattered_places_are_hardly_copied_to_be_compared(spark):
+    places = spark.range(20_000).selectExpr("id * 7 % 4001 AS cx", "id * 13 % 3989 AS cy", "id * 29 % 3967 AS cz")
+    assert 20_000 <= density._in_blocks(places, density.AREA).count() < 2 * 20_000
