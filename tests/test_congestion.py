@@ -16,6 +16,7 @@ from crashcube.plans.factors import baskets, factor_lifts
 from crashcube.plans.reference_sql import COUNTY_PEAKS_SQL, SECONDARY_ACCIDENTS_SQL
 from crashcube.plans.steps import accident_weather_bands
 from crashcube.sources import tables
+from shuffles import shuffled_rows
 
 EVENTS = "id string, s timestamp, e timestamp, lat double, lng double, extra int"
 START = datetime(2020, 1, 1)
@@ -54,6 +55,37 @@ def test_latest_followed_equals_all_pairs(spark, centre):
     assert sorted((r[0], r[1], r[2], r[3].timestamp(), round(r[4], 5)) for r in got) == sorted(want) and want
 
 
+def _along_a_road(count):
+    """Made-up accidents spread over 200 km and 40 days."""
+    random = np.random.default_rng(3)
+    return [(f"A-{k}", begin := START + timedelta(hours=float(random.uniform(0, 960))), begin + timedelta(hours=float(random.choice([5, 60, 64, 70]))),
+             float(random.uniform(47, 48.8)), 11.0, 1) for k in range(count)]
+
+
+def test_no_border_hides_an_earlier_accident(spark):
+    rows = _along_a_road(1500)
+    when = np.array([[r[1].timestamp(), r[2].timestamp()] for r in rows])
+    lat = np.radians([r[3] for r in rows])
+    follows = (when[:, :1] > when[:, 0]) & (when[:, :1] <= when[:, 1]) & (np.abs(lat[:, None] - lat) * 6371 <= 3)
+    latest = np.where(follows, when[:, 0], 0).argmax(axis=1)
+    want = {(rows[q][0], rows[p][0]) for q, p in enumerate(latest) if follows[q, p]}
+    got = latest_followed(spark.createDataFrame(rows, EVENTS), "id", "s", "e", "lat", "lng", 3.0).collect()
+    assert {(r["id"], r["earlier_id"]) for r in got} == want and len(want) == len(got) > 100
+
+
+def test_copies_of_a_follower_stay_whatever_their_ends(spark):
+    later = START + timedelta(hours=1)
+    ends = [None, START, later, later, later + timedelta(hours=2), later + timedelta(hours=2), later + timedelta(days=900)]
+    rows = [("p", START, later, 1.0, 1.0, 1)] * 2 + [("q", later, end, 1.0, 1.0, 1) for end in ends]
+    got = latest_followed(spark.createDataFrame(rows, EVENTS), "id", "s", "e", "lat", "lng", 3.0).collect()
+    assert [(r["id"], r["earlier_id"]) for r in got] == [("q", "p")] * len(ends)
+
+
+def test_accidents_are_shuffled_a_few_times_at_most(spark):
+    events = spark.createDataFrame(_along_a_road(3000), EVENTS)
+    assert sum(shuffled_rows(latest_followed(events, "id", "s", "e", "lat", "lng", 3.0))) < 8 * 3000
+
+
 def test_most_at_once(spark):
     at = lambda minutes: START + timedelta(minutes=minutes)
     rows = [("k", "a", at(0), at(60)), ("k", "a", at(30), at(90)), ("k", "b", at(90), at(100)), ("k", "b", at(90), at(100)),
