build_from_delivery_files: parse the accident files once for all loads

Symptom: a build from delivery files parsed the regional accident CSV files five times.
Evidence: over 805,600 reports each parse read 239 MB: one for the Time table, one for Location, three for the fact.
Fix: the accident columns that the loads need are kept on the executors' disks during the build and released after it; a lost part is read from the files again.
Effect: at 1 GB of input CPU 2069 -> 1972 s, shuffle 3.06 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 19.76 -> 11.46 GB, longest task 64 -> 65 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 25161 -> 22410 s, shuffle 18.44 -> 18.44 GB, spill 0.00 -> 0.00 GB, read 121.52 -> 71.54 GB, longest task 547 -> 481 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 2666 -> 2162 s, shuffle 2.95 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 19.72 -> 11.42 GB, longest task 129 -> 107 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -118,14 +118,14 @@ def rebuild(store: Store, wh: Warehouse, share_scans: bool = False) -> DataFrame
     """Full reload: reset, the six dimensions, then the fact; returns the row counts.
 
     With ``share_scans`` the staged accidents -- read by the Time, Location and
-    fact loads -- are kept (memory, spilling to disk) for the rebuild and
-    released after it; a lost block is recomputed from the input.  It is off by
-    default: each load reads only its own Parquet columns, so the repeated scans
-    are cheap and caching would only add memory pressure.
+    fact loads -- are kept on the executors' disks for the rebuild and released
+    after it; a lost block is recomputed from the input.  That pays for inputs
+    which are costly to read again, such as CSV files.  It is off by default: of
+    Parquet tables each load reads only its own columns, so repeated scans are cheap.
     """
     store.reset()
     if share_scans:
-        wh.accidents.persist(StorageLevel.MEMORY_AND_DISK)
+        wh.accidents.persist(StorageLevel.DISK_ONLY)
     try:
         for load in DIMENSION_LOADS:
             load(store, wh)
@@ -141,10 +141,10 @@ def build_warehouse(spark: SparkSession, base_dir: str, db: str, location: str |
     """Full reload of warehouse ``db`` from the inputs in ``base_dir``; returns the row counts.
 
     ``raw_files`` reads the regional CSV files and text logs instead of the
-    Parquet input tables.
+    Parquet input tables; the accident files are parsed once for all loads.
     """
     wh = (Warehouse.from_files if raw_files else Warehouse.from_tables)(spark, base_dir)
-    return rebuild(Store(spark, db, location), wh)
+    return rebuild(Store(spark, db, location), wh, share_scans=raw_files)
 
 
 #: Each table's load by the name of its job.

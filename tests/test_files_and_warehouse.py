@@ -207,6 +207,27 @@ def test_raw_files_build_the_same_warehouse(spark, sf001, scratch_dir):
     assert not diff(got, want), diff(got, want)
 
 
+def test_accident_files_are_parsed_once(spark, odd, scratch_dir, monkeypatch):
+    files.write_accident_files(tables.accident_reports(spark, odd), scratch_dir)
+    files.write_geo_files(tables.zip_places(spark, odd), scratch_dir)
+    files.write_log_files(tables.weather_log(spark, odd), scratch_dir)
+    read = {}
+
+    def append(df, db, table):
+        leaves = df._jdf.queryExecution().withCachedData().collectLeaves()
+        read[table] = [leaves.apply(k).toString() for k in range(leaves.size())]
+        appended(df, db, table)
+
+    appended = io.append
+    monkeypatch.setattr(io, "append", append)
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    loads.build_warehouse(spark, scratch_dir, unique_name("once"), raw_files=True)
+    for table in ("Time", "Location", "Accident"):
+        assert any("InMemoryRelation" in leaf for leaf in read[table]), table
+        assert not any("start_time" in leaf and "InMemoryRelation" not in leaf for leaf in read[table]), table
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+
+
 def test_read_geography_named_regions(spark, sf001):
     from crashcube.plans import steps
 
